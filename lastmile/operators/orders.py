@@ -33,9 +33,15 @@ def filter_orders(raw: DataFrame) -> DataFrame:
             .withColumn("created_at", iso_timestamp_utc(F.col("created_at"))))
 
 
+# Columns that break ties between records created at the same time, so the
+# pick is the same on every run even when such records differ.
+TIE_BREAK = ["lat", "lon", "district", "priority", "weight_kg", "delivery_window_start", "delivery_window_end"]
+
+
 def dedup_orders(orders: DataFrame) -> DataFrame:
     """One record per (run_date, order_id): earliest created_at, nulls last."""
-    return pick_per_key(orders, ["run_date", "order_id"], nulls_last(F.col("created_at")))
+    order_by = nulls_last(F.col("created_at")) + [F.col(c) for c in TIE_BREAK]
+    return pick_per_key(orders, ["run_date", "order_id"], order_by)
 
 
 def clean_candidates(raw: DataFrame) -> DataFrame:
