@@ -166,7 +166,8 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
                  & (F.col("_cy") - r <= span_y0) & (F.col("_cy") + r >= span_y1))
         summary = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_found"), F.max("sphere_m").alias("_kth"))
         judged = (open_pts.join(summary, "_pid", "left")
-                  .withColumn("_done", whole | ((F.col("_found") >= k) & (F.col("_kth") < covered))))
+                  .withColumn("_done", whole | F.coalesce((F.col("_found") >= k) & (F.col("_kth") < covered),
+                                                          F.lit(False))))
         judged = judged.checkpoint()
         done_ids = judged.where("_done").select("_pid")
         settled.append(ranked.join(done_ids, "_pid", "left_semi")
