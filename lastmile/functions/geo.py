@@ -81,24 +81,28 @@ def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
     """Metres on the WGS84 ellipsoid between two points (regional formula).
 
     The straight chord between the Earth-centred points is turned into an arc
-    on the normal section's radius of curvature (Euler's formula at the mean
-    latitude, in the direction of travel).  Within a city region this agrees
-    with an iterative ellipsoidal inverse to about a micrometre.
+    on the radius of curvature of the normal section in the direction of
+    travel (Euler's formula at the mean latitude).  With
+    ``q = 1 / (1 - e2 sin^2(mean lat))``, ``a = dlat^2`` and
+    ``b = cos^2(mean lat) dlon^2`` that radius is
+    ``A sqrt(q) ((1-e2)^2 q^2 a + b) / ((1-e2) q a + b)``.  Within a city
+    region this agrees with an iterative ellipsoidal inverse to about a
+    micrometre.  Written so each input appears only a few times in the
+    expression tree.
     """
     lat1, lon1, lat2, lon2 = map(_c, (lat1, lon1, lat2, lon2))
     x1, y1, z1 = ecef(lat1, lon1)
     x2, y2, z2 = ecef(lat2, lon2)
     chord = F.sqrt(F.pow(x2 - x1, 2) + F.pow(y2 - y1, 2) + F.pow(z2 - z1, 2))
     mid = F.radians((lat1 + lat2) / 2)
-    w = 1 - F.lit(WGS84_E2) * F.pow(F.sin(mid), 2)
-    meridian = F.lit(WGS84_A * (1 - WGS84_E2)) / F.pow(w, 1.5)
-    normal = F.lit(WGS84_A) / F.sqrt(w)
-    north = meridian * F.radians(lat2 - lat1)
-    east = normal * F.cos(mid) * F.radians(lon2 - lon1)
-    span = north * north + east * east
-    cos2 = F.when(span > 0, north * north / span).otherwise(F.lit(1.0))
-    radius = 1 / (cos2 / meridian + (1 - cos2) / normal)
-    return F.when(chord.isNotNull(), 2 * radius * F.asin(F.least(F.lit(1.0), chord / (2 * radius))))
+    q = 1 / (1 - F.lit(WGS84_E2) * F.pow(F.sin(mid), 2))
+    a = F.pow(F.radians(lat2 - lat1), 2)
+    b = F.pow(F.cos(mid) * F.radians(lon2 - lon1), 2)
+    k = 1 - WGS84_E2
+    num = F.lit(k * k) * q * q * a + b
+    den = F.lit(k) * q * a + b
+    radius = F.lit(WGS84_A) * F.sqrt(q) * F.when(den > 0, num / den).otherwise(F.lit(1.0))
+    return 2 * radius * F.asin(chord / (2 * radius))
 
 
 def segment_geodesic_m(p: tuple[float, float, float], a: tuple[Column, Column, Column],
@@ -150,19 +154,17 @@ def _kruger_coefficients():
 _UTM_A, _UTM_ALPHA, _UTM_E = _kruger_coefficients()
 
 
-def utm_xy(lat, lon, zone: int = 36) -> tuple[Column, Column]:
-    """WGS84 degrees to UTM (northern hemisphere) easting and northing in metres.
-
-    Kruger's series to fourth order in the third flattening (Karney 2011),
-    accurate to well under a millimetre within a zone.
-    """
+def utm_parts(lat, lon, zone: int = 36) -> tuple[Column, Column]:
+    """The conformal coordinates (xi', eta') of Kruger's series for a UTM zone."""
     central = 6 * zone - 183
-    phi = F.radians(_c(lat))
+    s = F.sin(F.radians(_c(lat)))
     dlam = F.radians(_c(lon) - central)
-    s = F.sin(phi)
     t = F.sinh(F.atanh(s) - F.lit(_UTM_E) * F.atanh(F.lit(_UTM_E) * s))
-    xi = F.atan2(t, F.cos(dlam))
-    eta = F.atanh(F.sin(dlam) / F.sqrt(1 + t * t))
+    return F.atan2(t, F.cos(dlam)), F.atanh(F.sin(dlam) / F.sqrt(1 + t * t))
+
+
+def utm_from_parts(xi: Column, eta: Column) -> tuple[Column, Column]:
+    """Easting and northing (m) from the conformal coordinates."""
     east, north = eta, xi
     for j, a_j in enumerate(_UTM_ALPHA, start=1):
         east = east + F.lit(a_j) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
@@ -171,6 +173,18 @@ def utm_xy(lat, lon, zone: int = 36) -> tuple[Column, Column]:
     return F.lit(UTM_FALSE_EASTING) + F.lit(k) * east, F.lit(k) * north
 
 
+def utm_xy(lat, lon, zone: int = 36) -> tuple[Column, Column]:
+    """WGS84 degrees to UTM (northern hemisphere) easting and northing in metres.
+
+    Kruger's series to fourth order in the third flattening (Karney 2011),
+    accurate to well under a millimetre within a zone.  For whole tables
+    prefer ``lastmile.operators.spatial.with_utm``, which computes the shared
+    intermediate terms once per row.
+    """
+    xi, eta = utm_parts(lat, lon, zone)
+    return utm_from_parts(xi, eta)
+
+
 def utm_xy_const(lat: float, lon: float, zone: int = 36) -> tuple[float, float]:
     """Plain-Python version of ``utm_xy`` for constant points."""
     central = 6 * zone - 183

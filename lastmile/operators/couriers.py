@@ -34,29 +34,41 @@ def positioned_reports(couriers: DataFrame) -> DataFrame:
     return couriers.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
 
 
+def driver_state(reports: DataFrame) -> DataFrame:
+    """Per driver: the report that fixes district and capacity, and the latest one.
+
+    Reports are positioned ones only.  The first is the latest report of the
+    earliest run date, the last is the latest report of the latest run date;
+    remaining ties break on the report's other fields so the pick is stable.
+    Both are order-based aggregates, so they combine map-side and do not
+    depend on arrival order (the streaming upsert uses the same state).
+    """
+    first_order = F.struct(F.col("run_date"), -F.unix_micros("reported_at"),
+                           F.col("district"), F.col("capacity_kg"))
+    last_order = F.struct(F.col("run_date"), F.col("reported_at"), F.col("status"), F.col("lat"), F.col("lon"))
+    return positioned_reports(reports).groupBy("driver_id").agg(
+        F.min_by(F.struct("district", "capacity_kg"), first_order).alias("first"),
+        F.max_by(F.struct("lat", "lon", "status", "reported_at"), last_order).alias("last"))
+
+
+def driver_rows(state: DataFrame) -> DataFrame:
+    """Driver table rows from ``driver_state``; a null status is stored as 'available'."""
+    return state.select(
+        "driver_id", F.col("last.lat").alias("lat"), F.col("last.lon").alias("lon"),
+        F.col("first.district").alias("home_district"), F.col("first.capacity_kg").alias("capacity_kg"),
+        F.coalesce(F.col("last.status"), F.lit("available")).alias("status"),
+        F.col("last.reported_at").alias("last_updated_at"))
+
+
 def driver_table(couriers: DataFrame) -> DataFrame:
     """Warehouse driver table after applying every run date in ascending order.
 
     Each day contributes its latest positioned report.  A driver's first day
     fixes ``home_district`` and ``capacity_kg``; its last day sets position,
-    status (null stored as 'available') and ``last_updated_at``.  Both picks
-    are order-based aggregates in one pass keyed by driver, so arrival order
-    and rerunning dates do not change the result.
+    status (null stored as 'available') and ``last_updated_at``.  Rerunning
+    dates or changing their order does not change the result.
     """
-    reports = positioned_reports(couriers)
-    first_order = F.struct(F.col("run_date"), -F.unix_micros("reported_at"))
-    last_order = F.struct(F.col("run_date"), F.col("reported_at"))
-    agg = reports.groupBy("driver_id").agg(
-        F.min_by(F.struct("district", "capacity_kg"), first_order).alias("first"),
-        F.max_by(F.struct("lat", "lon", "status", "reported_at"), last_order).alias("last"))
-    return agg.select(
-        "driver_id",
-        F.col("last.lat").alias("lat"),
-        F.col("last.lon").alias("lon"),
-        F.col("first.district").alias("home_district"),
-        F.col("first.capacity_kg").alias("capacity_kg"),
-        F.coalesce(F.col("last.status"), F.lit("available")).alias("status"),
-        F.col("last.reported_at").alias("last_updated_at"))
+    return driver_rows(driver_state(couriers))
 
 
 def merge_driver_table(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import constants as K
 from lastmile.functions.geo import (
-    MEAN_EARTH_RADIUS_M, geodesic_m, grid_key, haversine_m, planar_m, snap_index, utm_xy,
-    utm_xy_const, wkt_circle)
+    MEAN_EARTH_RADIUS_M, geodesic_m, grid_key, haversine_m, planar_m, snap_index, utm_from_parts,
+    utm_parts, utm_xy_const, wkt_circle)
 from lastmile.functions.parse import normalised_district
 from lastmile.session import shared_dir
 
@@ -27,8 +27,15 @@ _MIN_M_PER_DEG_LAT = 110_500.0
 
 def with_utm(df: DataFrame, lat: str = "lat", lon: str = "lon", x: str = "x", y: str = "y",
              zone: int = K.UTM_ZONE) -> DataFrame:
-    ux, uy = utm_xy(F.col(lat), F.col(lon), zone)
-    return df.withColumn(x, ux).withColumn(y, uy)
+    """Add UTM easting/northing columns.
+
+    The conformal coordinates are separate columns first: each is used many
+    times by the series, and as columns they are computed once per row.
+    """
+    xi, eta = utm_parts(F.col(lat), F.col(lon), zone)
+    staged = df.withColumn("_xi", xi).withColumn("_eta", eta)
+    ux, uy = utm_from_parts(F.col("_xi"), F.col("_eta"))
+    return staged.withColumn(x, ux).withColumn(y, uy).drop("_xi", "_eta")
 
 
 def enrich_orders(clean: DataFrame, centre_lat: float = K.CENTRE_LAT,
@@ -111,25 +118,28 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
     Ranks by great-circle distance, ties by site id; returns
     ``point_id, rank, site_id, sphere_m`` plus the coordinates of both ends.
 
-    Sites are bucketed into a uniform grid.  Each round joins the points that
-    are still open to the sites of the cells within ``r`` cells of their own
-    (the small site side is replicated to those cells, the large point side is
-    never replicated).  A point is settled when its k-th candidate is closer
+    Sites are bucketed into a uniform grid sized so a cell holds about k
+    sites.  Each round builds, per cell, the array of sites within ``r``
+    cells of it (a table the size of the replicated site side, never of the
+    points), joins it to the open points on their own cell, and ranks the
+    candidates inside each point's row, so no shuffle of the points and no
+    window are needed.  A point is settled when its k-th candidate is closer
     than any site outside the searched block can be, or when the block covers
-    every site.  Open points go to the next round with ``r`` doubled.  Each
+    every site; the others go to the next round with ``r`` doubled.  Each
     round's open points are checkpointed, so lineage stays short.
     """
-    shared_dir(points.sparkSession)
+    spark = points.sparkSession
+    shared_dir(spark)
     pts = points.select(F.col(point_id).alias("_pid"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
     sts = sites.select(F.col(site_id).alias("_sid"), F.col("lat").alias("_slat"), F.col("lon").alias("_slon"))
+    # Both inputs feed every round; materialise them once.
+    pts, sts = pts.checkpoint(), sts.checkpoint()
     stats = sts.agg(F.count(F.lit(1)).alias("n"), F.min("_slat").alias("lat0"), F.max("_slat").alias("lat1"),
                     F.min("_slon").alias("lon0"), F.max("_slon").alias("lon1")).first()
-    empty_schema = ("_pid string, rank int, _sid string, sphere_m double, "
-                    "_plat double, _plon double, _slat double, _slon double")
-    spark = points.sparkSession
     if not stats or stats["n"] == 0:
-        out = spark.createDataFrame([], empty_schema)
-        return _rename_knn(out, point_id, site_id)
+        empty = ("_pid string, rank int, _sid string, sphere_m double, "
+                 "_plat double, _plon double, _slat double, _slon double")
+        return _rename_knn(spark.createDataFrame([], empty), point_id, site_id)
     n = stats["n"]
     if cell_deg is None:
         area = max((stats["lat1"] - stats["lat0"]) * (stats["lon1"] - stats["lon0"]), 1e-8)
@@ -144,34 +154,36 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
     sts = sts.withColumn("_cx", scx).withColumn("_cy", scy)
     pcx, pcy = cells(F.col("_plat"), F.col("_plon"))
     open_pts = pts.withColumn("_cx", pcx).withColumn("_cy", pcy)
+    candidate = "struct<sphere_m:double,_sid:string,_slat:double,_slon:double>"
     settled = []
     r = 1
     while True:
         offsets = F.sequence(F.lit(-r), F.lit(r))
         block = (sts.withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
-                 .select("_sid", "_slat", "_slon", (F.col("_cx") + F.col("_dx")).alias("_cx"),
-                         (F.col("_cy") + F.col("_dy")).alias("_cy")))
+                 .groupBy((F.col("_cx") + F.col("_dx")).alias("_cx"), (F.col("_cy") + F.col("_dy")).alias("_cy"))
+                 .agg(F.collect_list(F.struct("_sid", "_slat", "_slon")).alias("_cands")))
         if n * (2 * r + 1) ** 2 <= _BROADCAST_SITE_ROWS:
             block = F.broadcast(block)
-        pairs = open_pts.join(block, ["_cx", "_cy"], "inner").withColumn(
-            "sphere_m", haversine_m(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"),
-                                    radius=MEAN_EARTH_RADIUS_M))
-        w = Window.partitionBy("_pid").orderBy("sphere_m", "_sid")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint()
+        scored = open_pts.join(block, ["_cx", "_cy"], "left").withColumn("_top", F.slice(F.array_sort(F.transform(
+            F.coalesce("_cands", F.array().cast(f"array<struct<_sid:string,_slat:double,_slon:double>>")),
+            lambda c: F.struct(
+                haversine_m(F.col("_plat"), F.col("_plon"), c["_slat"], c["_slon"],
+                            radius=MEAN_EARTH_RADIUS_M).alias("sphere_m"),
+                c["_sid"].alias("_sid"), c["_slat"].alias("_slat"), c["_slon"].alias("_slon"))).cast(
+            f"array<{candidate}>")), 1, k))
         reach_rad = math.radians(r * cell_deg)
         covered = F.lit(MEAN_EARTH_RADIUS_M) * F.least(
             F.lit(reach_rad),
             F.asin(F.least(F.lit(1.0), F.lit(math.sin(min(reach_rad, math.pi / 2))) * F.cos(F.radians(F.col("_plat"))))))
         whole = ((F.col("_cx") - r <= span_x0) & (F.col("_cx") + r >= span_x1)
                  & (F.col("_cy") - r <= span_y0) & (F.col("_cy") + r >= span_y1))
-        summary = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_found"), F.max("sphere_m").alias("_kth"))
-        judged = (open_pts.join(summary, "_pid", "left")
-                  .withColumn("_done", whole | F.coalesce((F.col("_found") >= k) & (F.col("_kth") < covered),
-                                                          F.lit(False))))
-        judged = judged.checkpoint()
-        done_ids = judged.where("_done").select("_pid")
-        settled.append(ranked.join(done_ids, "_pid", "left_semi")
-                       .select("_pid", "rank", "_sid", "sphere_m", "_plat", "_plon", "_slat", "_slon"))
+        enough = (F.size("_top") >= k) & (F.element_at("_top", -1)["sphere_m"] < covered)
+        judged = scored.withColumn("_done", whole | F.coalesce(enough, F.lit(False))).drop("_cands").checkpoint()
+        settled.append(judged.where("_done").select(
+            "_pid", "_plat", "_plon", F.posexplode("_top").alias("_pos", "_c")).select(
+            "_pid", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_c._sid").alias("_sid"),
+            F.col("_c.sphere_m").alias("sphere_m"), "_plat", "_plon",
+            F.col("_c._slat").alias("_slat"), F.col("_c._slon").alias("_slon")))
         open_pts = judged.where(~F.col("_done")).select("_pid", "_plat", "_plon", "_cx", "_cy")
         if open_pts.isEmpty():
             break

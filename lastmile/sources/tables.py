@@ -16,9 +16,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows feed row-level work (parsing, geodesy, route walks).
+ROW_TABLES = {"parcels", "couriers", "road_extracts", "route_plans"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a table root with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    """Read one table of a table root with its declared schema.
+
+    Parquet splits at row-group boundaries, so a file written as a single
+    row group scans as one task however many cores there are.  When a row
+    table arrives in fewer scan splits than the cluster's default
+    parallelism, it is spread round-robin over that many partitions; large
+    inputs already have more splits than cores and are read as they are.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    if name in ROW_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_MAX_ROWS) -> DataFrame:
