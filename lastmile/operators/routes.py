@@ -149,6 +149,24 @@ def enriched_routes(plans: DataFrame, clean: DataFrame, depots: DataFrame,
     return out.withColumn("visits", F.coalesce("visits", F.array().cast(gathered.schema["visits"].dataType)))
 
 
+def _window_step(acc, ws, we, lat, lon):
+    """One step of the arrival-interval propagation (see ``window_check``)."""
+    pos = acc["pos"] + 1
+    arc = arc_minutes(floor_haversine_m(acc["plat"], acc["plon"], lat, lon)).cast("long")
+    lo = F.greatest(acc["lo"] + arc, ws.cast("long"))
+    hi = F.least(acc["hi"] + arc + K.MAX_WAIT_MIN, we.cast("long"))
+    bad = arc.isNull() | (lo > hi)
+    return F.struct(lo.alias("lo"), hi.alias("hi"), lat.alias("plat"), lon.alias("plon"),
+                    pos.alias("pos"), F.coalesce(acc["viol"], F.when(bad, pos)).alias("viol"))
+
+
+def _window_init():
+    return F.struct(
+        F.lit(0).cast("long").alias("lo"), F.lit(K.DAY_MIN).cast("long").alias("hi"),
+        F.col("depot_lat").alias("plat"), F.col("depot_lon").alias("plon"),
+        F.lit(0).alias("pos"), F.lit(None).cast("int").alias("viol"))
+
+
 def window_check(visits: Column) -> Column:
     """First position at which no schedule meets all windows so far, or null.
 
@@ -159,23 +177,36 @@ def window_check(visits: Column) -> Column:
     route fails where ``lo > hi``.  The return to the depot is position n + 1
     with window [0, 1440].  A missing coordinate fails at that position.
     """
-    init = F.struct(
-        F.lit(0).cast("long").alias("lo"), F.lit(K.DAY_MIN).cast("long").alias("hi"),
-        F.col("depot_lat").alias("plat"), F.col("depot_lon").alias("plon"),
-        F.lit(0).alias("pos"), F.lit(None).cast("int").alias("viol"))
+    return F.aggregate(
+        visits, _window_init(), lambda acc, v: _window_step(acc, v["ws"], v["we"], v["lat"], v["lon"]),
+        lambda acc: _window_step(acc, F.lit(0), F.lit(K.DAY_MIN), F.col("depot_lat"), F.col("depot_lon"))["viol"])
 
-    def step(acc, ws, we, lat, lon):
-        pos = acc["pos"] + 1
-        arc = arc_minutes(floor_haversine_m(acc["plat"], acc["plon"], lat, lon)).cast("long")
-        lo = F.greatest(acc["lo"] + arc, ws.cast("long"))
-        hi = F.least(acc["hi"] + arc + K.MAX_WAIT_MIN, we.cast("long"))
-        bad = arc.isNull() | (lo > hi)
-        return F.struct(lo.alias("lo"), hi.alias("hi"), lat.alias("plat"), lon.alias("plon"),
-                        pos.alias("pos"), F.coalesce(acc["viol"], F.when(bad, pos)).alias("viol"))
 
-    return F.aggregate(
-        visits, init, lambda acc, v: step(acc, v["ws"], v["we"], v["lat"], v["lon"]),
-        lambda acc: step(acc, F.lit(0), F.lit(K.DAY_MIN), F.col("depot_lat"), F.col("depot_lon"))["viol"])
+def arrival_windows(visits: Column) -> Column:
+    """Per stop and the return, the earliest and latest reachable arrival minute.
+
+    The interval at a stop is over every schedule that meets the windows of
+    the stops before it and its own; both bounds are null from the first
+    stop that no schedule can meet.
+    """
+    item = "struct<position:int,earliest_min:bigint,latest_min:bigint>"
+
+    def record(state):
+        ok = state["viol"].isNull()
+        return F.array(F.struct(state["pos"].alias("position"), F.when(ok, state["lo"]).alias("earliest_min"),
+                                F.when(ok, state["hi"]).alias("latest_min")))
+
+    init = _window_init().withField("out", F.array().cast(f"array<{item}>"))
+
+    def merge(acc, v):
+        nxt = _window_step(acc, v["ws"], v["we"], v["lat"], v["lon"])
+        return nxt.withField("out", F.concat(acc["out"], record(nxt).cast(f"array<{item}>")))
+
+    def finish(acc):
+        back = _window_step(acc, F.lit(0), F.lit(K.DAY_MIN), F.col("depot_lat"), F.col("depot_lon"))
+        return F.concat(acc["out"], record(back).cast(f"array<{item}>"))
+
+    return F.aggregate(visits, init, merge, finish)
 
 
 def add_running_load(df: DataFrame, visits_col: str = "visits", out: str = "loaded") -> DataFrame:

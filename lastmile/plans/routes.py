@@ -86,6 +86,17 @@ def route_time_window_feasibility(spark: SparkSession, root: str) -> DataFrame:
                          F.col("first_violation").isNull().alias("feasible"), "first_violation")
 
 
+def route_arrival_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per stop of every current plan (and its return), the reachable arrival minutes."""
+    routes = _enriched(spark, root).withColumn("_windows", R.arrival_windows(F.col("visits")))
+    ids = F.concat(F.transform("visits", lambda v: v["order_id"]), F.array(F.col("depot_id")))
+    rows = routes.select("run_date", "driver_id", F.inline_outer(F.arrays_zip(
+        F.col("_windows").alias("w"), ids.alias("node_id"))))
+    return rows.where(F.col("w").isNotNull()).select(
+        "run_date", "driver_id", F.col("w.position").alias("position"), "node_id",
+        F.col("w.earliest_min").alias("earliest_min"), F.col("w.latest_min").alias("latest_min"))
+
+
 def route_plan_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit of every current plan: length, load, windows and stop anomalies."""
     routes = _enriched(spark, root, with_replans=True).where(F.size("stops") > 0)

@@ -162,3 +162,12 @@ def test_depot_assignment_folds_case_and_spaces(spark):
     df = spark.createDataFrame([(" wadi SARAT ",), ("Nowhere",), (None,)], "district string")
     got = {r.district: r.depot_id for r in assign_depot(df, zones).collect()}
     assert got == {" wadi SARAT ": "DEP-02", "Nowhere": "DEP-01", None: "DEP-01"}
+
+
+def test_plan_summary_counts_match_assignment(spark, planned):
+    root, orders, fleet, plan = planned
+    summary = RT.plan_summary(plan, RT.nested_routes(plan, orders))
+    totals = summary.agg(F.sum("orders"), F.sum("served"), F.sum("unassigned"), F.sum("routes")).first()
+    assert totals[0] == plan.count() and totals[1] + totals[2] == totals[0]
+    assert totals[1] == plan.where(F.col("driver_id").isNotNull()).count()
+    assert totals[3] == plan.where(F.col("driver_id").isNotNull()).select("run_date", "driver_id").distinct().count()
