@@ -74,5 +74,12 @@ def clean_orders(raw: DataFrame, max_drop_pct: float = K.MAX_DROP_RATE_PCT) -> D
 
 
 def warehouse_orders(clean: DataFrame) -> DataFrame:
-    """One row per order id, taken from its earliest run date (first write wins)."""
-    return pick_per_key(clean, ["order_id"], [F.col("run_date")]).select(*ORDER_COLUMNS)
+    """One row per order id, taken from its earliest run date (first write wins).
+
+    The first date per id is a two-column aggregate (combined map-side), and
+    the rows are picked by a semi-join on (order_id, run_date), so a reader
+    that needs few columns reads only those.  ``clean`` has one row per
+    (run_date, order_id).
+    """
+    first = clean.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
+    return clean.join(first, ["order_id", "run_date"], "left_semi").select(*ORDER_COLUMNS)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lastmile.operators import couriers as C
 from lastmile.operators import orders as O
 from lastmile.operators import routes as R
+from lastmile.session import session_param
 from lastmile.sources import tables
+from lastmile.sources.schemas import SILVER_ORDERS
 
 
 def parcels(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +47,17 @@ def candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:
-    """Silver orders: the gated output of cleaning."""
+    """Silver orders: the gated output of cleaning.
+
+    When the session setting ``lastmile.silver_orders`` names a silver table
+    written by the daily run, it is read directly (with column pruning and
+    run-date partition filters); otherwise cleaning runs on the landed
+    parcels, which reads every order column because the keep rule picks
+    whole records.
+    """
+    silver = session_param(spark, "silver_orders")
+    if silver:
+        return spark.read.schema(SILVER_ORDERS).parquet(silver).select(*O.ORDER_COLUMNS)
     return O.clean_orders(parcels(spark, root))
 
 

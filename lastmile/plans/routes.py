@@ -33,7 +33,8 @@ def route_stop_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def route_stop_json(spark: SparkSession, root: str) -> DataFrame:
     """Each current route's stops as JSON text and the count read from that text."""
-    cur = IN.current_plans(spark, root).select("run_date", "driver_id", F.to_json("stops").alias("stops_json"))
+    cur = IN.current_plans(spark, root).select(
+        "run_date", "driver_id", F.to_json("stops", {"ignoreNullFields": "false"}).alias("stops_json"))
     return cur.withColumn("n_stops", F.json_array_length("stops_json").cast("int"))
 
 

@@ -50,3 +50,19 @@ def test_daily_run_rerun_leaves_other_dates_alone(spark, sf0001):
     passing = [r for r in summary if r.drop_gate_passed]
     assert passing and all(r.orders_planned + r.orders_unassigned == r.clean_orders for r in passing)
     assert all(r.orders_planned + r.orders_unassigned == 0 for r in summary if not r.drop_gate_passed)
+
+
+def test_queries_can_read_a_written_silver_table(spark, sf0001):
+    from lastmile.plans import orders as PO
+    from lastmile.sources.landing import write_partitioned_parquet
+    lake = tempfile.mkdtemp(prefix="lastmile-silver-")
+    write_partitioned_parquet(IN.clean(spark, sf0001), f"{lake}/silver")
+    direct = PO.district_order_stats(spark, sf0001).collect()
+    spark.conf.set("lastmile.silver_orders", f"{lake}/silver")
+    try:
+        from_silver = PO.district_order_stats(spark, sf0001)
+        plan = from_silver._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<order_id:string,district:string>" in plan
+        assert sorted(map(tuple, from_silver.collect()), key=str) == sorted(map(tuple, direct), key=str)
+    finally:
+        spark.conf.unset("lastmile.silver_orders")

@@ -134,3 +134,26 @@ def test_export_rows_shape(spark, sf0001):
 @pytest.mark.parametrize("name", ["load_routes", "insert_orders_first_wins"])
 def test_warehouse_queries_run(spark, sf0001, name):
     assert getattr(PW, name)(spark, sf0001).count() > 0
+
+
+def test_route_stop_json_round_trips_with_nulls(spark, odd):
+    import json
+    import math
+    from lastmile.plans import routes as PR
+    got = {(r.run_date, r.driver_id): (r.stops_json, r.n_stops) for r in PR.route_stop_json(spark, odd).collect()}
+    plans = {(r.run_date, r.driver_id): r.stops for r in IN.current_plans(spark, odd).collect()}
+    assert got.keys() == plans.keys()
+    for key, stops in plans.items():
+        text, n = got[key]
+        parsed = json.loads(text)
+        assert n == len(parsed) == len(stops)
+        for s, p in zip(stops, parsed):
+            if s is None:
+                assert p is None
+                continue
+            assert set(p) == {"order_id", "lat", "lon", "sequence"}
+            for field in ("order_id", "sequence"):
+                assert p[field] == s[field]
+            for field in ("lat", "lon"):
+                assert (p[field] is None and s[field] is None) or p[field] == s[field] or (
+                    math.isnan(p[field]) and math.isnan(s[field]))
