@@ -132,8 +132,8 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
     shared_dir(spark)
     pts = points.select(F.col(point_id).alias("_pid"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
     sts = sites.select(F.col(site_id).alias("_sid"), F.col("lat").alias("_slat"), F.col("lon").alias("_slon"))
-    # Both inputs feed every round; materialise them once.
-    pts, sts = pts.checkpoint(), sts.checkpoint()
+    # Sites feed every round; materialise them once (points feed only the first).
+    sts = sts.checkpoint()
     stats = sts.agg(F.count(F.lit(1)).alias("n"), F.min("_slat").alias("lat0"), F.max("_slat").alias("lat1"),
                     F.min("_slon").alias("lon0"), F.max("_slon").alias("lon1")).first()
     if not stats or stats["n"] == 0:
@@ -151,24 +151,31 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
         return F.floor(lon / cell_deg).cast("long"), F.floor(lat / cell_deg).cast("long")
 
     scx, scy = cells(F.col("_slat"), F.col("_slon"))
-    sts = sts.withColumn("_cx", scx).withColumn("_cy", scy)
+    sx, sy, sz = _unit_vector(F.col("_slat"), F.col("_slon"))
+    sts = sts.select("_sid", "_slat", "_slon", scx.alias("_cx"), scy.alias("_cy"),
+                     sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
     pcx, pcy = cells(F.col("_plat"), F.col("_plon"))
-    open_pts = pts.withColumn("_cx", pcx).withColumn("_cy", pcy)
-    candidate = "struct<sphere_m:double,_sid:string,_slat:double,_slon:double>"
+    px, py, pz = _unit_vector(F.col("_plat"), F.col("_plon"))
+    open_pts = pts.select("_pid", "_plat", "_plon", pcx.alias("_cx"), pcy.alias("_cy"),
+                          px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
+    site = "struct<_sid:string,_slat:double,_slon:double,_sx:double,_sy:double,_sz:double>"
+    candidate = "struct<chord2:double,_sid:string,_slat:double,_slon:double>"
     settled = []
     r = 1
     while True:
         offsets = F.sequence(F.lit(-r), F.lit(r))
         block = (sts.withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
                  .groupBy((F.col("_cx") + F.col("_dx")).alias("_cx"), (F.col("_cy") + F.col("_dy")).alias("_cy"))
-                 .agg(F.collect_list(F.struct("_sid", "_slat", "_slon")).alias("_cands")))
+                 .agg(F.collect_list(F.struct("_sid", "_slat", "_slon", "_sx", "_sy", "_sz")).alias("_cands")))
         if n * (2 * r + 1) ** 2 <= _BROADCAST_SITE_ROWS:
             block = F.broadcast(block)
+        # Rank by squared chord between unit vectors: monotonic in great-circle
+        # distance and far cheaper than evaluating the haversine per candidate.
         scored = open_pts.join(block, ["_cx", "_cy"], "left").withColumn("_top", F.slice(F.array_sort(F.transform(
-            F.coalesce("_cands", F.array().cast(f"array<struct<_sid:string,_slat:double,_slon:double>>")),
+            F.coalesce("_cands", F.array().cast(f"array<{site}>")),
             lambda c: F.struct(
-                haversine_m(F.col("_plat"), F.col("_plon"), c["_slat"], c["_slon"],
-                            radius=MEAN_EARTH_RADIUS_M).alias("sphere_m"),
+                (F.pow(c["_sx"] - F.col("_px"), 2) + F.pow(c["_sy"] - F.col("_py"), 2)
+                 + F.pow(c["_sz"] - F.col("_pz"), 2)).alias("chord2"),
                 c["_sid"].alias("_sid"), c["_slat"].alias("_slat"), c["_slon"].alias("_slon"))).cast(
             f"array<{candidate}>")), 1, k))
         reach_rad = math.radians(r * cell_deg)
@@ -177,14 +184,16 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
             F.asin(F.least(F.lit(1.0), F.lit(math.sin(min(reach_rad, math.pi / 2))) * F.cos(F.radians(F.col("_plat"))))))
         whole = ((F.col("_cx") - r <= span_x0) & (F.col("_cx") + r >= span_x1)
                  & (F.col("_cy") - r <= span_y0) & (F.col("_cy") + r >= span_y1))
-        enough = (F.size("_top") >= k) & (F.element_at("_top", -1)["sphere_m"] < covered)
-        judged = scored.withColumn("_done", whole | F.coalesce(enough, F.lit(False))).drop("_cands").checkpoint()
+        enough = (F.size("_top") >= k) & (_chord_to_m(F.element_at("_top", -1)["chord2"]) < covered)
+        judged = scored.withColumn("_done", whole | F.coalesce(enough, F.lit(False))).drop(
+            "_cands", "_px", "_py", "_pz").checkpoint()
         settled.append(judged.where("_done").select(
             "_pid", "_plat", "_plon", F.posexplode("_top").alias("_pos", "_c")).select(
             "_pid", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_c._sid").alias("_sid"),
-            F.col("_c.sphere_m").alias("sphere_m"), "_plat", "_plon",
+            _chord_to_m(F.col("_c.chord2")).alias("sphere_m"), "_plat", "_plon",
             F.col("_c._slat").alias("_slat"), F.col("_c._slon").alias("_slon")))
-        open_pts = judged.where(~F.col("_done")).select("_pid", "_plat", "_plon", "_cx", "_cy")
+        open_pts = judged.where(~F.col("_done")).select("_pid", "_plat", "_plon", "_cx", "_cy", px.alias("_px"),
+                                                        py.alias("_py"), pz.alias("_pz"))
         if open_pts.isEmpty():
             break
         r *= 2
@@ -194,6 +203,16 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
     return _rename_knn(out, point_id, site_id)
 
 
+def _unit_vector(lat, lon):
+    phi, lam = F.radians(lat), F.radians(lon)
+    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+
+
+def _chord_to_m(chord2):
+    """Great-circle metres on the mean-radius sphere from a squared unit chord."""
+    return F.lit(2 * MEAN_EARTH_RADIUS_M) * F.asin(F.sqrt(chord2) / 2)
+
+
 def _rename_knn(df: DataFrame, point_id: str, site_id: str) -> DataFrame:
     return df.select(F.col("_pid").alias(point_id), F.col("rank").cast("int").alias("rank"),
                      F.col("_sid").alias(site_id), "sphere_m",
