@@ -157,3 +157,30 @@ def test_route_stop_json_round_trips_with_nulls(spark, odd):
             for field in ("lat", "lon"):
                 assert (p[field] is None and s[field] is None) or p[field] == s[field] or (
                     math.isnan(p[field]) and math.isnan(s[field]))
+
+
+def test_json_array_and_map_document_readers(spark):
+    import json
+    import os
+    folder = fresh_dir()
+    # Made-up landing batch: one JSON array of order records for a date.
+    os.makedirs(f"{folder}/orders/run_date=2025-03-03")
+    records = [{"order_id": "a", "lat": 30.0, "lon": 31.2, "district": "X", "priority": "high", "weight_kg": 1.5,
+                "created_at": "2025-03-03T01:00:00", "delivery_window_start": "09:00", "delivery_window_end": "21:00"},
+               {"order_id": "b", "lat": None, "lon": 31.3, "district": None, "priority": "low", "weight_kg": None,
+                "created_at": "x", "delivery_window_start": "9:0", "delivery_window_end": None}]
+    with open(f"{folder}/orders/run_date=2025-03-03/orders.json", "w") as fh:
+        json.dump(records, fh, indent=2)
+    got = landing.read_json_array(spark, f"{folder}/orders", PARCELS)
+    rows = {r.order_id: r for r in got.collect()}
+    assert set(rows) == {"a", "b"} and rows["a"].run_date == D1 and rows["b"].lat is None
+    # Made-up map document with a way lacking some tags and a node without geometry.
+    os.makedirs(f"{folder}/roads")
+    doc = {"elements": [{"type": "way", "id": 1, "tags": {"highway": "primary"},
+                         "geometry": [{"lat": 30.0, "lon": 31.2}, {"lat": 30.1, "lon": 31.3}]},
+                        {"type": "node", "id": 2}]}
+    with open(f"{folder}/roads/doc.json", "w") as fh:
+        json.dump(doc, fh, indent=2)
+    docs = landing.read_map_documents(spark, f"{folder}/roads").collect()
+    assert len(docs) == 1 and len(docs[0].elements) == 2
+    assert docs[0].elements[0].tags == {"highway": "primary"} and docs[0].elements[1].geometry is None
