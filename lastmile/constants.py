@@ -20,7 +20,7 @@ CLASS_SPEED_KMH = {"motorway": 100, "trunk": 80, "primary": 60, "secondary": 50}
 OTHER_CLASS_SPEED_KMH = 30
 MPH_TO_KMH = 1.609
 
-# Order contract values.
+# Order validation values.
 PRIORITIES = ("high", "medium", "low")
 COURIER_STATUSES = ("available", "busy", "offline")
 MAX_WEIGHT_KG = 100.0

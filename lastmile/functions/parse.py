@@ -10,7 +10,7 @@ from lastmile import constants as K
 # ISO date-time: date, 'T' or one space, hh:mm:ss, optional fraction, optional zone.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
-# Clock time as the order contract accepts it: 1-2 digit hour, ':', 1-2 digit minute.
+# Clock time as order validation accepts it: 1-2 digit hour, ':', 1-2 digit minute.
 CLOCK_TEXT = r"^([0-9]{1,2}):([0-9]{1,2})$"
 # Clock time as routing reads it: any digits, ':', any digits.
 LOOSE_CLOCK_TEXT = r"^([0-9]+):([0-9]+)$"

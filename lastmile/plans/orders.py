@@ -30,12 +30,12 @@ def order_drop_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed order record with the contract rules it breaks."""
+    """Every landed order record with the validation rules it breaks."""
     return Q.validate_orders(IN.parcels(spark, root))
 
 
 def validate_couriers(spark: SparkSession, root: str) -> DataFrame:
-    """Every courier report with the driver contract rules it breaks."""
+    """Every courier report with the courier validation rules it breaks."""
     return Q.validate_couriers(IN.couriers(spark, root))
 
 
