@@ -29,10 +29,3 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
 def nulls_last(c: Column) -> list[Column]:
     """Ordering terms that sort nulls after every value."""
     return [c.isNull(), c]
-
-
-def full_outer_counts(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                      zero_cols: Sequence[str]) -> DataFrame:
-    """Full outer join of two per-key aggregates, absent counts as 0."""
-    joined = left.join(right, list(keys), "full_outer")
-    return joined.fillna(0, subset=list(zero_cols))

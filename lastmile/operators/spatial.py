@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lastmile import constants as K
 from lastmile.functions.geo import (
-    MEAN_EARTH_RADIUS_M, geodesic_m, grid_key, haversine_m, planar_m, snap_index, utm_from_parts,
+    MEAN_EARTH_RADIUS_M, geodesic_m, grid_key, planar_m, snap_index, utm_from_parts,
     utm_parts, utm_xy_const, wkt_circle)
 from lastmile.functions.parse import normalised_district
 from lastmile.session import shared_dir

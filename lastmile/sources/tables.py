@@ -31,8 +31,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
     if name in ROW_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:           # sessions without RDD access: read as is
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 

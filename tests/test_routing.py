@@ -14,7 +14,7 @@ from lastmile.operators import routes as R
 from lastmile.operators import routing as RT
 from lastmile.operators import solver
 from lastmile.plans import inputs as IN
-from lastmile.sources.schemas import DEPOTS, ZONES
+from lastmile.sources.schemas import ZONES
 
 D1 = dt.date(2025, 3, 3)
 DEPOT = (30.0444, 31.2357)
@@ -37,11 +37,6 @@ def test_oversized_order_is_unassigned():
     assert routes == [[2]]
 
 
-def _route_minutes(m, route):
-    nodes = [0] + route + [0]
-    return sum(m[a, b] for a, b in zip(nodes, nodes[1:]))
-
-
 def test_constrained_plans_on_random_groups_are_feasible():
     rng = np.random.default_rng(1)
     for _ in range(20):
