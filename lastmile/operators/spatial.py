@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile import constants as K
@@ -107,31 +107,40 @@ def assign_depot(df: DataFrame, zones: DataFrame, district_col: str = "district"
 
 # ------------------------------------------------------------------ k nearest neighbours
 
-# Exploded site tables up to this many rows are broadcast; larger ones shuffle.
+# Replicated site tables up to this many rows are broadcast; larger ones shuffle.
 _BROADCAST_SITE_ROWS = 2_000_000
+# Smallest grid cell (about a metre); sites closer than this share a cell.
+_MIN_CELL_DEG = 1e-5
 
 
 def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_id: str,
-              cell_deg: float | None = None) -> DataFrame:
+              cell_deg: float | None = None, max_per_cell: int = 64) -> DataFrame:
     """Exact k nearest sites of every point on the mean-radius sphere.
 
     Ranks by great-circle distance, ties by site id; returns
     ``point_id, rank, site_id, sphere_m`` plus the coordinates of both ends.
 
-    Sites are bucketed into a uniform grid sized so a cell holds about k
-    sites.  Each round builds, per cell, the array of sites within ``r``
-    cells of it (a table the size of the replicated site side, never of the
-    points), joins it to the open points on their own cell, and ranks the
-    candidates inside each point's row, so no shuffle of the points and no
-    window are needed.  A point is settled when its k-th candidate is closer
-    than any site outside the searched block can be, or when the block covers
-    every site; the others go to the next round with ``r`` doubled.  Each
-    round's open points are checkpointed, so lineage stays short.
+    * Sites at exactly the same position tie for every point, so only the k
+      smallest ids of each position can ever be chosen; the rest are dropped
+      first (a ``row_number() <= k`` window, limited per partition before its
+      shuffle, so a crowded position is reduced where it lies).
+    * Sites are bucketed into a uniform grid whose starting cell is small
+      enough that no cell holds more than ``max_per_cell`` sites.
+    * Each round builds, per cell, the array of sites in the 3 x 3 cells
+      around it (a table nine times the site table, never the size of the
+      points), joins it to the open points on their own cell, and ranks the
+      candidates inside each point's row: no shuffle of the points, no window.
+    * A point is settled when its k-th candidate is closer than any site
+      outside its block can be, or when the block covers every site.  The
+      others go to the next round with the cell size doubled.  Each round's
+      result is checkpointed, so lineage stays short.
     """
     spark = points.sparkSession
     shared_dir(spark)
     pts = points.select(F.col(point_id).alias("_pid"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
     sts = sites.select(F.col(site_id).alias("_sid"), F.col("lat").alias("_slat"), F.col("lon").alias("_slon"))
+    same_spot = Window.partitionBy("_slat", "_slon").orderBy("_sid")
+    sts = sts.withColumn("_rk", F.row_number().over(same_spot)).where(F.col("_rk") <= k).drop("_rk")
     # Sites feed every round; materialise them once (points feed only the first).
     sts = sts.checkpoint()
     stats = sts.agg(F.count(F.lit(1)).alias("n"), F.min("_slat").alias("lat0"), F.max("_slat").alias("lat1"),
@@ -141,62 +150,68 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
                  "_plat double, _plon double, _slat double, _slon double")
         return _rename_knn(spark.createDataFrame([], empty), point_id, site_id)
     n = stats["n"]
+
+    def cells(lat, lon, size):
+        return F.floor(lon / size).cast("long"), F.floor(lat / size).cast("long")
+
     if cell_deg is None:
         area = max((stats["lat1"] - stats["lat0"]) * (stats["lon1"] - stats["lon0"]), 1e-8)
-        cell_deg = min(1.0, max(0.0005, math.sqrt(area * k / n)))
-    span_x0, span_x1 = math.floor(stats["lon0"] / cell_deg), math.floor(stats["lon1"] / cell_deg)
-    span_y0, span_y1 = math.floor(stats["lat0"] / cell_deg), math.floor(stats["lat1"] / cell_deg)
-
-    def cells(lat, lon):
-        return F.floor(lon / cell_deg).cast("long"), F.floor(lat / cell_deg).cast("long")
+        cell_deg = min(1.0, max(_MIN_CELL_DEG, math.sqrt(area * k / n)))
+        while cell_deg > _MIN_CELL_DEG:
+            cx, cy = cells(F.col("_slat"), F.col("_slon"), cell_deg)
+            crowd = sts.groupBy(cx, cy).count().agg(F.max("count")).first()[0]
+            if crowd <= max_per_cell:
+                break
+            cell_deg = max(_MIN_CELL_DEG, cell_deg / 2)
 
-    scx, scy = cells(F.col("_slat"), F.col("_slon"))
     sx, sy, sz = _unit_vector(F.col("_slat"), F.col("_slon"))
-    sts = sts.select("_sid", "_slat", "_slon", scx.alias("_cx"), scy.alias("_cy"),
-                     sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
-    pcx, pcy = cells(F.col("_plat"), F.col("_plon"))
+    sts = sts.select("_sid", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
     px, py, pz = _unit_vector(F.col("_plat"), F.col("_plon"))
-    open_pts = pts.select("_pid", "_plat", "_plon", pcx.alias("_cx"), pcy.alias("_cy"),
-                          px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
+    open_pts = pts.select("_pid", "_plat", "_plon", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
     site = "struct<_sid:string,_slat:double,_slon:double,_sx:double,_sy:double,_sz:double>"
     candidate = "struct<chord2:double,_sid:string,_slat:double,_slon:double>"
+    offsets = F.sequence(F.lit(-1), F.lit(1))
     settled = []
-    r = 1
+    size = cell_deg
     while True:
-        offsets = F.sequence(F.lit(-r), F.lit(r))
-        block = (sts.withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
+        scx, scy = cells(F.col("_slat"), F.col("_slon"), size)
+        block = (sts.withColumn("_cx", scx).withColumn("_cy", scy)
+                 .withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
                  .groupBy((F.col("_cx") + F.col("_dx")).alias("_cx"), (F.col("_cy") + F.col("_dy")).alias("_cy"))
                  .agg(F.collect_list(F.struct("_sid", "_slat", "_slon", "_sx", "_sy", "_sz")).alias("_cands")))
-        if n * (2 * r + 1) ** 2 <= _BROADCAST_SITE_ROWS:
+        if n * 9 <= _BROADCAST_SITE_ROWS:
             block = F.broadcast(block)
+        pcx, pcy = cells(F.col("_plat"), F.col("_plon"), size)
         # Rank by squared chord between unit vectors: monotonic in great-circle
         # distance and far cheaper than evaluating the haversine per candidate.
-        scored = open_pts.join(block, ["_cx", "_cy"], "left").withColumn("_top", F.slice(F.array_sort(F.transform(
-            F.coalesce("_cands", F.array().cast(f"array<{site}>")),
-            lambda c: F.struct(
-                (F.pow(c["_sx"] - F.col("_px"), 2) + F.pow(c["_sy"] - F.col("_py"), 2)
-                 + F.pow(c["_sz"] - F.col("_pz"), 2)).alias("chord2"),
-                c["_sid"].alias("_sid"), c["_slat"].alias("_slat"), c["_slon"].alias("_slon"))).cast(
-            f"array<{candidate}>")), 1, k))
-        reach_rad = math.radians(r * cell_deg)
+        scored = (open_pts.withColumn("_cx", pcx).withColumn("_cy", pcy)
+                  .join(block, ["_cx", "_cy"], "left")
+                  .withColumn("_top", F.slice(F.array_sort(F.transform(
+                      F.coalesce("_cands", F.array().cast(f"array<{site}>")),
+                      lambda c: F.struct(
+                          (F.pow(c["_sx"] - F.col("_px"), 2) + F.pow(c["_sy"] - F.col("_py"), 2)
+                           + F.pow(c["_sz"] - F.col("_pz"), 2)).alias("chord2"),
+                          c["_sid"].alias("_sid"), c["_slat"].alias("_slat"), c["_slon"].alias("_slon"))).cast(
+                      f"array<{candidate}>")), 1, k)))
+        reach_rad = math.radians(size)
         covered = F.lit(MEAN_EARTH_RADIUS_M) * F.least(
             F.lit(reach_rad),
             F.asin(F.least(F.lit(1.0), F.lit(math.sin(min(reach_rad, math.pi / 2))) * F.cos(F.radians(F.col("_plat"))))))
-        whole = ((F.col("_cx") - r <= span_x0) & (F.col("_cx") + r >= span_x1)
-                 & (F.col("_cy") - r <= span_y0) & (F.col("_cy") + r >= span_y1))
+        x0, x1 = math.floor(stats["lon0"] / size), math.floor(stats["lon1"] / size)
+        y0, y1 = math.floor(stats["lat0"] / size), math.floor(stats["lat1"] / size)
+        whole = ((F.col("_cx") - 1 <= x0) & (F.col("_cx") + 1 >= x1) & (F.col("_cy") - 1 <= y0) & (F.col("_cy") + 1 >= y1))
         enough = (F.size("_top") >= k) & (_chord_to_m(F.element_at("_top", -1)["chord2"]) < covered)
         judged = scored.withColumn("_done", whole | F.coalesce(enough, F.lit(False))).drop(
-            "_cands", "_px", "_py", "_pz").checkpoint()
+            "_cands", "_cx", "_cy").checkpoint()
         settled.append(judged.where("_done").select(
             "_pid", "_plat", "_plon", F.posexplode("_top").alias("_pos", "_c")).select(
             "_pid", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_c._sid").alias("_sid"),
             _chord_to_m(F.col("_c.chord2")).alias("sphere_m"), "_plat", "_plon",
             F.col("_c._slat").alias("_slat"), F.col("_c._slon").alias("_slon")))
-        open_pts = judged.where(~F.col("_done")).select("_pid", "_plat", "_plon", "_cx", "_cy", px.alias("_px"),
-                                                        py.alias("_py"), pz.alias("_pz"))
+        open_pts = judged.where(~F.col("_done")).select("_pid", "_plat", "_plon", "_px", "_py", "_pz")
         if open_pts.isEmpty():
             break
-        r *= 2
+        size *= 2
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
