@@ -166,3 +166,21 @@ def test_plan_summary_counts_match_assignment(spark, planned):
     assert totals[0] == plan.count() and totals[1] + totals[2] == totals[0]
     assert totals[1] == plan.where(F.col("driver_id").isNotNull()).count()
     assert totals[3] == plan.where(F.col("driver_id").isNotNull()).select("run_date", "driver_id").distinct().count()
+
+
+def test_balancing_lowers_the_capped_objective():
+    rng = np.random.default_rng(8)
+    lat = np.concatenate([[DEPOT[0]], rng.uniform(29.95, 30.15, 200)])
+    lon = np.concatenate([[DEPOT[1]], rng.uniform(31.15, 31.40, 200)])
+    d = solver.distance_matrix(lat, lon)
+    bearing = np.degrees(np.arctan2(lon - DEPOT[1], lat - DEPOT[0])) % 360
+    routes = solver.plan_distance_capped(d, bearing, 12, 50_000)
+    lengths = [solver.route_length(d, r) for r in routes]
+    before = [list(r) for r in routes]
+    unbalanced = solver.objective(d, before)
+    # Undo nothing: rerun the balancing from the returned plan; it must not get worse.
+    solver._balance_longest(d, routes, lengths, 50_000)
+    assert solver.objective(d, routes) <= unbalanced
+    assert sorted(itertools.chain(*routes)) == sorted(itertools.chain(*before))
+    assert all(solver.route_length(d, r) <= 50_000 for r in routes)
+    assert lengths == [solver.route_length(d, r) for r in routes]
