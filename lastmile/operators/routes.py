@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lastmile import constants as K
 from lastmile.functions.geo import arc_minutes, floor_haversine_m
 from lastmile.functions.parse import load_units, window_minutes
-from lastmile.operators.common import pick_per_key
+from lastmile.operators.common import pairwise, pick_per_key
 
 ROUTE_KEY = ["run_date", "driver_id"]
 PLAN_COLUMNS = ["driver_id", "stops", "total_distance_m", "total_distance_km", "depot_id", "run_date", "planned_at"]
@@ -58,17 +58,6 @@ def route_nodes(stops: Column) -> Column:
     return F.concat(F.array(depot), inner, F.array(depot))
 
 
-def pairwise(arr: Column, fn) -> Column:
-    """``fn(a, b)`` over consecutive elements of an array (n - 1 results).
-
-    Elements are bound to lambda variables, so ``arr`` appears only a fixed
-    number of times in the plan however often ``fn`` uses its arguments.
-    """
-    n = F.size(arr)
-    return F.zip_with(F.slice(arr, 1, F.greatest(n - 1, F.lit(0))),
-                      F.slice(arr, F.least(F.lit(2), F.greatest(n, F.lit(1))), F.greatest(n - 1, F.lit(0))), fn)
-
-
 def add_legs(df: DataFrame, stops_col: str = "sorted", out: str = "legs") -> DataFrame:
     """Add the legs of a depot round trip as an array column.
 

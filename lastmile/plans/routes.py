@@ -11,6 +11,7 @@ from lastmile.functions.parse import capacity_units
 from lastmile.operators import couriers as C
 from lastmile.operators import reports as REP
 from lastmile.operators import routes as R
+from lastmile.operators.common import pairwise
 from lastmile.plans import inputs as IN
 from lastmile.session import session_param
 
@@ -132,7 +133,7 @@ def routes_near_point(spark: SparkSession, root: str) -> DataFrame:
     cur = cur.where((F.size("stops") >= 2) & located)
     cur = cur.withColumn("_xyz", F.transform("stops", lambda s: F.struct(*[
         c.alias(n) for c, n in zip(ecef(s["lat"], s["lon"]), ("x", "y", "z"))])))
-    cur = cur.withColumn("_m", R.pairwise(F.col("_xyz"), lambda a, b: segment_geodesic_m(
+    cur = cur.withColumn("_m", pairwise(F.col("_xyz"), lambda a, b: segment_geodesic_m(
         p, (a["x"], a["y"], a["z"]), (b["x"], b["y"], b["z"]))))
     hit = F.exists("_m", lambda m: m <= dist)
     return cur.where(hit).select(

@@ -141,7 +141,7 @@ def test_delivery_road_selection_by_class_and_box(spark):
         _way(5, {"highway": "Primary"}, inside), _way(6, {"highway": "residential"}, with_null),
         _way(7, {"highway": "service"}, []), _way(8, {"highway": "service"}, inside, kind="node")])]
     got = sorted(r.road_id for r in RD.select_delivery_roads(spark.createDataFrame(rows, ROAD_EXTRACTS)).collect())
-    assert got == [1, 2]
+    assert got == [1, 2, 6]          # 6: the line bridges its node without coordinates
 
 
 def test_latest_road_network_picks_latest_fetch(spark):
