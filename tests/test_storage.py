@@ -184,3 +184,14 @@ def test_json_array_and_map_document_readers(spark):
     docs = landing.read_map_documents(spark, f"{folder}/roads").collect()
     assert len(docs) == 1 and len(docs[0].elements) == 2
     assert docs[0].elements[0].tags == {"highway": "primary"} and docs[0].elements[1].geometry is None
+
+
+def test_table_store_skips_a_version_left_incomplete(spark):
+    import os
+    root = fresh_dir()
+    store = TableStore(spark, root)
+    store.publish("t", spark.range(3))
+    os.makedirs(f"{root}/t/v0000000002")          # what a job that died mid-write leaves behind
+    assert store.read("t").count() == 3
+    assert store.publish("t", spark.range(4)) == 3
+    assert store.read("t").count() == 4
