@@ -49,6 +49,9 @@ def build_session(app_name: str = "lastmile", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for intermediate tables and stream checkpoints.
 
@@ -59,14 +62,20 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if context.applicationId in _LOCAL_DIRS:
+        return _LOCAL_DIRS[context.applicationId]
+    if not (context.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage "
             "reachable from every executor")
     folder = tempfile.mkdtemp(prefix="lastmile-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+    context.setCheckpointDir(os.path.join(folder, "rdd"))
+    try:
+        spark.conf.set(CHECKPOINT_CONF, folder)
+    except Exception:               # some sessions refuse core settings at run time
+        pass
+    _LOCAL_DIRS[context.applicationId] = folder
     return folder
 
 
