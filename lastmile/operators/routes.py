@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lastmile import constants as K
 from lastmile.functions.geo import arc_minutes, floor_haversine_m
 from lastmile.functions.parse import load_units, window_minutes
-from lastmile.operators.common import pairwise, pick_per_key
+from lastmile.operators.common import pairwise
 
 ROUTE_KEY = ["run_date", "driver_id"]
 PLAN_COLUMNS = ["driver_id", "stops", "total_distance_m", "total_distance_km", "depot_id", "run_date", "planned_at"]
@@ -24,10 +24,16 @@ PLAN_COLUMNS = ["driver_id", "stops", "total_distance_m", "total_distance_km", "
 def current_plans(plans: DataFrame, with_replans: bool = False) -> DataFrame:
     """One plan per (run_date, driver_id): the latest ``planned_at``.
 
-    With ``with_replans`` it also counts the distinct ``planned_at`` values of
-    the pair minus one (re-plans), computed in a separate pass.
+    The latest time per key is a small aggregate; plans are joined to it on
+    the key (rows tied on the time are copies, so any one is kept).  Readers
+    that need only some columns - KPIs need no stops - read only those.  With
+    ``with_replans`` it also counts the distinct ``planned_at`` values of the
+    pair minus one (re-plans), computed in a separate pass.
     """
-    current = pick_per_key(plans.select(*PLAN_COLUMNS), ROUTE_KEY, [F.col("planned_at")], largest=True)
+    plans = plans.select(*PLAN_COLUMNS)
+    latest = plans.groupBy(*ROUTE_KEY).agg(F.max("planned_at").alias("_latest"))
+    current = (plans.join(latest, ROUTE_KEY, "inner").where(F.col("planned_at") == F.col("_latest"))
+               .drop("_latest").dropDuplicates(ROUTE_KEY).select(*PLAN_COLUMNS))
     if not with_replans:
         return current
     replans = (plans.select(*ROUTE_KEY, "planned_at").distinct()

@@ -56,7 +56,13 @@ def test_keyed_picks_combine_before_the_shuffle(spark, sf0001):
     plan = physical(orders.clean_orders(spark, sf0001))
     assert "partial_min_by" in plan
     plan = physical(routes.routes_for_date(spark, sf0001))
-    assert "partial_max_by" in plan
+    assert "partial_max(planned_at" in plan
+
+
+def test_kpis_do_not_read_route_stops(spark, sf0001):
+    plan = physical(fleet.daily_kpis(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "route_plans.parquet" in line]
+    assert scans and all("stops" not in line.split("ReadSchema")[-1] for line in scans)
 
 
 def test_date_filter_reaches_the_scan(spark, sf0001):
