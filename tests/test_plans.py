@@ -71,7 +71,8 @@ def test_date_filter_reaches_the_scan(spark, sf0001):
         plan = physical(routes.routes_for_date(spark, sf0001))
     finally:
         spark.conf.unset("lastmile.run_date")
-    assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date,2025-03-10)]" in plan
+    scans = [line for line in plan.splitlines() if "route_plans.parquet" in line]
+    assert scans and all("EqualTo(run_date,2025-03-10)" in line.split("PushedFilters")[-1] for line in scans)
 
 
 def test_reference_tables_are_broadcast(spark, sf0001):
