@@ -39,7 +39,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document: counts of the three basic kinds, a digest of them, and all spans."""
     found = secrets.find_secrets(read(spark, root, "documents"))
     basic = [r.kind for r in secrets.BASE_RULES]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
     return found.select("doc_id", *counts,
                         F.sha2(secrets.joined(F.filter("spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
                         secrets.joined(F.col("spans")).alias("spans"))

@@ -112,7 +112,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
         if rule.words:
             own = F.when(F.array_contains("kinds", rule.kind), own)
         own = F.coalesce(own, F.array().cast("array<struct<start:int,kind:string,end:int>>"))
-        found.append(F.transform(own, lambda s, order=order: F.struct(
+        found.append(F.transform(own, lambda s: F.struct(
             s["start"].alias("start"), F.lit(order).alias("order"), s["kind"].alias("kind"), s["end"].alias("end"))))
     return searched.select("doc_id", F.array_sort(F.concat(*found)).alias("spans"))
 
