@@ -54,7 +54,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     sorted_rows = sorted_rows.withColumn("text_sha256", F.last("sha", ignorenulls=True).over(run))
     narrow = stored(sorted_rows.select("doc_id", "row_key", "length", "text_sha256"), "copies")
     order = F.struct((-F.col("length")).alias("l"), F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"))
-    groups = narrow.groupBy("text_sha256").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+    # Written first, so that Spark can split the join where one text has very many rows.
+    groups = stored(narrow.groupBy("text_sha256").agg(F.min(order).alias("best"), F.count("*").alias("group_size")), "copies")
     return (narrow.join(groups, "text_sha256")
             .select("doc_id", F.col("best.d").alias("keep_id"), "group_size",
                     ((-F.col("best.l") == F.col("length")) & F.col("best.d").eqNullSafe(F.col("doc_id"))).alias("kept"),

@@ -171,8 +171,9 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY)
     roots = components(links.union(confirmed(open_pairs, full, similarity)))
 
     grouped = sets.select("set_key", "least_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-    grouped = grouped.select("set_key", "least_id", F.coalesce("root", "set_key").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    grouped = stored(grouped.select("set_key", "least_id", F.coalesce("root", "set_key").alias("root")), "groups")
+    # Written first, so that Spark can split the join where one component is very large.
+    least = stored(grouped.groupBy("root").agg(F.min("least_id").alias("component_id")), "groups")
     of_set = grouped.join(least, "root").select(F.col("set_key").alias("_set"), "component_id")
     result = described.join(of_set, F.col("set_key") == F.col("_set"), "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

@@ -183,8 +183,9 @@ def remove_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     texts = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
     found = stored(texts.filter(F.octet_length("text") >= LENGTH).select("row_key", "text").mapInPandas(
         lambda batches: gathered(anchors(batches)), "gram long, row_key long, first int, last int"), "anchors")
-    often = found.groupBy("gram").count().filter("count > 1").select(
-        F.col("gram").alias("_gram"), F.ceil(F.col("count") / MOST_TOGETHER).cast("int").alias("places"))
+    # Written first, so that Spark can split the join where one gram is very frequent.
+    often = stored(found.groupBy("gram").count().filter("count > 1").select(
+        F.col("gram").alias("_gram"), F.ceil(F.col("count") / MOST_TOGETHER).cast("int").alias("places")), "grams")
     hits = (found.join(often, F.col("gram") == F.col("_gram")).groupBy(F.col("row_key").alias("_key"))
             .agg(F.collect_set(F.struct("gram", "places", "first", "last")).alias("hits")))
     # One pass settles texts without a hit and sets the others aside.
@@ -208,8 +209,9 @@ def remove_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     spans = stored(together.mapInPandas(sort_matches, "row_key long, start long, end long, suffix long, doc_id long"), "spans")
     apart = spans.filter("suffix is not null")
     place = F.struct("doc_id", "row_key", "start")
-    runs = apart.groupBy(F.col("suffix").alias("_suffix")).agg(F.count("*").alias("n"), F.min(place).alias("least"))
-    between = apart.join(runs.filter("n > 1"), F.col("suffix") == F.col("_suffix"))
+    runs = stored(apart.groupBy(F.col("suffix").alias("_suffix")).agg(F.count("*").alias("n"), F.min(place).alias("least"))
+                  .filter("n > 1"), "runs")
+    between = apart.join(runs, F.col("suffix") == F.col("_suffix"))
     if keep_first:
         between = between.filter(place != F.col("least"))
     of_text = (spans.filter("suffix is null").select("row_key", "start", "end").union(between.select("row_key", "start", "end"))
