@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lastmile.llm.common import lower_words, stored, word_hashes
 
 DEPTH = 5                       # bytes of context, at most 7
-CONTEXT_SHARE = 2.0 ** -17      # of the training bytes: at most 131,072 contexts per depth
+CONTEXT_SHARE = 2.0 ** -16      # of the training bytes: at most 65,536 contexts per depth
 WORD_SHARE = 2.0 ** -21         # words above it (at most 2 ** 21) are looked up in the tasks, others joined
 CHUNK_BYTES = 4_000_000
 MERGE_ROWS = 2_000_000
@@ -125,6 +125,16 @@ def log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
+def estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``log_block`` and the probability of a one at each inner node, for rows of byte counts."""
+    block, one = (np.empty((len(counts), 255), np.float32) for _ in range(2))
+    for i in range(0, len(counts), 2048):       # keeps the driver's memory low
+        zeros, ones = decisions(counts[i:i + 2048].astype(float))
+        block[i:i + 2048] = log_block(zeros, ones)
+        one[i:i + 2048] = (ones + 0.5) / (zeros + ones + 1)
+    return block, one
+
+
 class ContextTree:
     """Byte probabilities for every context of the tree.
 
@@ -140,32 +150,28 @@ class ContextTree:
             rows = table[table["depth"] == d]
             gram = rows["gram"].to_numpy(np.int64).view(np.uint64)
             keys, where = np.unique(gram >> np.uint64(8), return_inverse=True)
-            tally = np.zeros((len(keys), 256))
+            tally = np.zeros((len(keys), 256), np.float32)
             tally[where, (gram & np.uint64(255)).astype(int)] = rows["n"]
             self.keys.append(keys)
             tallies.append(tally)
         parents = [None] + [np.searchsorted(self.keys[d - 1], self.keys[d] & np.uint64((1 << 8 * (d - 1)) - 1))
                             for d in range(1, DEPTH + 1)]
-        own, rest_ones, share, weighted = [None] * (DEPTH + 1), [None] * (DEPTH + 1), [None] * (DEPTH + 1), None
-        for d in range(DEPTH, -1, -1):
-            zeros, ones = decisions(tallies[d])
-            block = log_block(zeros, ones)
-            own[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-            if d == DEPTH:
-                weighted, share[d], rest_ones[d] = block, np.ones_like(own[d]), own[d]
-                continue
+        own, rest_ones, share = ([None] * (DEPTH + 1) for _ in range(3))
+        weighted, own[DEPTH] = estimates(tallies[DEPTH])
+        share[DEPTH], rest_ones[DEPTH] = np.float32(1), own[DEPTH]
+        for d in range(DEPTH - 1, -1, -1):
+            block, own[d] = estimates(tallies[d])
             rest = tallies[d].copy()
             np.subtract.at(rest, parents[d + 1], tallies[d + 1])
-            zeros, ones = decisions(np.maximum(rest, 0))
-            longer = log_block(zeros, ones)
+            longer, rest_ones[d] = estimates(np.maximum(rest, 0))
             np.add.at(longer, parents[d + 1], weighted)
-            rest_ones[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-            weighted = np.logaddexp(block, longer) - np.log(2)
-            share[d] = np.exp(block - np.log(2) - weighted).astype(np.float32)
+            weighted = np.logaddexp(block, longer) - np.float32(np.log(2))
+            share[d] = np.exp(np.minimum(block - np.float32(np.log(2)) - weighted, 0))
+            tallies[d + 1] = None
         logs, mixed, left = [], None, None
         for d in range(DEPTH + 1):
-            before = mixed[parents[d]] if d else 0.0
-            open_share = left[parents[d]] if d else 1.0
+            before = mixed[parents[d]] if d else np.float32(0)
+            open_share = left[parents[d]] if d else np.float32(1)
             mixed = before + open_share * share[d] * own[d]
             left = open_share * (1 - share[d])
             logs.append(self._bytes(mixed + left * rest_ones[d]))
@@ -177,9 +183,9 @@ class ContextTree:
         """Log10 probability of each byte from the probability of a one at each inner node."""
         logs = np.zeros((len(one), 1), np.float32)
         for level in range(8):
-            p = np.clip(one[:, (1 << level) - 1:(2 << level) - 1], 1e-7, 1 - 1e-7)
+            p = np.clip(one[:, (1 << level) - 1:(2 << level) - 1], np.float32(1e-7), np.float32(1 - 1e-7))
             logs = np.stack([logs + np.log10(1 - p), logs + np.log10(p)], axis=2).reshape(len(one), -1)
-        return logs.astype(np.float32)
+        return logs
 
     def __getstate__(self) -> dict:
         return {"keys": self.keys, "first": self.first, "logs": self.logs}
