@@ -17,16 +17,15 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"                 # stands for a space inside pieces
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 BYTE_PENALTY = 10.0             # a character in bytes costs this much more than the rarest piece
 CHECK_EVERY = 256               # positions between searches for a common boundary
-CACHED_WORDS = 500_000          # per Python process
+CACHED_WORDS = 200_000          # per Python process
 TEXTS_AT_ONCE = 500
 LITERAL_MARK = 0xD800           # stands for a MARK that the text itself holds; no valid text has this code
 NOTHING = np.iinfo(np.int64).min
@@ -265,13 +264,18 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as f:
         serialised = f.read()
 
-    @F.pandas_udf("struct<ids array<int>, restored boolean>")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(serialised)
-        ids = []
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            ids += model.encode(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())
-        return pd.DataFrame({"ids": ids, "restored": [model.decode(i) == (t or "").encode() for i, t in zip(ids, texts)]})
-
-    return (docs.select("doc_id", encoded("text").alias("e"))
-            .select("doc_id", "e.ids", F.size("e.ids").alias("n_ids"), "e.restored"))
+        for batch in batches:
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                texts = part.column("text").to_pylist()
+                ids = model.encode(texts)
+                ends = np.cumsum([0] + [len(x) for x in ids], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                     pa.array(np.diff(ends)), pa.array([model.decode(x) == (t or "").encode() for x, t in zip(ids, texts)])],
+                    ["doc_id", "ids", "n_ids", "restored"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {doc_id}, ids array<int>, n_ids int, restored boolean")
