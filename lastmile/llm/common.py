@@ -39,6 +39,17 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in columns])
 
 
+def keep_rows(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose key of id and text is in ``kept``, with all their columns.
+
+    ``once``: of rows with the same id and text, one.
+    """
+    rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("row_key"))
+    if once:
+        rows = rows.dropDuplicates(["row_key"])
+    return rows.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
+
+
 def lower_words(text: str | None) -> list[bytes]:
     """Words of a text with A-Z lower-cased; other letters keep their case."""
     return (text or "").encode("utf-8", "replace").lower().split()

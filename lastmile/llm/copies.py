@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.llm.common import row_key, stored
+from lastmile.llm.common import keep_rows, row_key, stored
 
 RUNS_PER_TEXT = 64      # the most runs that the copies of one text are dealt to
 
@@ -64,6 +64,4 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` per group of equal texts, the one that stays, with all its columns."""
-    kept = copy_groups(docs).filter("kept").select(F.col("row_key").alias("_kept_key"))
-    keyed = docs.withColumn("_row_key", row_key("doc_id", "text")).dropDuplicates(["_row_key"])
-    return keyed.join(kept, F.col("_row_key") == F.col("_kept_key"), "left_semi").drop("_row_key")
+    return keep_rows(docs, copy_groups(docs).filter("kept"), once=True)

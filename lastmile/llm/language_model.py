@@ -184,7 +184,7 @@ class ContextTree:
         logs = np.zeros((len(one), 1), np.float32)
         for level in range(8):
             p = np.clip(one[:, (1 << level) - 1:(2 << level) - 1], np.float32(1e-7), np.float32(1 - 1e-7))
-            logs = np.stack([logs + np.log10(1 - p), logs + np.log10(p)], axis=2).reshape(len(one), -1)
+            logs = np.stack([logs + np.log10(1 - p), logs + np.log10(p)], axis=2).reshape(len(one), 2 << level)
         return logs
 
     def __getstate__(self) -> dict:
@@ -282,15 +282,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 out["doc_id"] = batch["doc_id"].iloc[at:at + len(part)].to_numpy()
                 out["score"] = sums[ends] - sums[ends - size]
                 at += len(part)
-                yield out.astype({"doc_id": "Int64"})
+                yield out
 
-    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        scored, "doc_id long, n_tokens long, n_frequent long, frequent_sum double, others array<long>, score double")
+    # Ids travel as text: pandas would round large ones where some are null.
+    rows = stored(docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        scored, "doc_id string, n_tokens long, n_frequent long, frequent_sum double, others array<long>, score double")
         .withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (rows.select("row", F.explode("others").alias("word")).join(model.words, "word")
             .groupBy(F.col("row").alias("_row")).agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum")))
     each = float(np.log10(model.tokens + model.vocabulary + 1))
     return (rows.drop("others").join(rare, F.col("row") == F.col("_row"), "left")
-            .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+            .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
                     (F.col("frequent_sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * F.lit(each)).alias("base_score"),
                     "score"))

@@ -83,10 +83,10 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """Add the source's name as a key without nulls, and the block of each row."""
-    return (docs.withColumn("_source", F.concat(F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.lit("0")),
-                                                F.coalesce(F.col("source"), F.lit(""))))
-            .withColumn("_block", F.pmod(F.xxhash64(row_key("doc_id", "text"), F.lit(1)), F.lit(BLOCKS_PER_SOURCE)).cast("int")))
+    """Each row as ``row``, its source's name as a key without nulls, and its block."""
+    source = F.concat(F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.lit("0")), F.coalesce("source", F.lit("")))
+    block = F.pmod(F.xxhash64(row_key("doc_id", "text"), F.lit(1)), F.lit(BLOCKS_PER_SOURCE)).cast("int")
+    return docs.select(F.struct("*").alias("row"), source.alias("_source"), block.alias("_block"))
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = SHARDS, seed: int = 17) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +97,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int =
     each time the block is taken.  It has at most ``BLOCKS_PER_SOURCE`` rows per
     source.  The same rows give the same plan, whatever their order.
     """
-    sized = stored(placed(docs).select("doc_id", word_count(F.col("text")).alias("size"), "_source", "_block"), "mix")
+    sized = stored(placed(docs).select("row.doc_id", word_count(F.col("row.text")).alias("size"), "_source", "_block"), "mix")
     blocks: dict[str, dict[int, int]] = defaultdict(dict)
     for source, block, size in sized.groupBy("_source", "_block").agg(F.sum("size")).collect():
         blocks[source][block] = size
@@ -137,6 +137,6 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: i
     """The mixed corpus: rows of ``docs``, each as often as it is taken, shuffled within shards."""
     _, plan = plan_mix(docs, weights, shards)
     taken = (placed(docs).join(F.broadcast(plan.select("_source", "_block", "shards")), ["_source", "_block"])
-             .select(*[docs[c] for c in docs.columns], F.posexplode("shards").alias("_time", "_shard")))
-    order = F.xxhash64("doc_id", "text", "_time")
-    return taken.repartition("_shard").sortWithinPartitions("_shard", order).select(*docs.columns)
+             .select("row", F.posexplode("shards").alias("time", "shard")))
+    order = F.xxhash64("row.doc_id", "row.text", "time")
+    return taken.repartition("shard").sortWithinPartitions("shard", order).select("row.*")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.llm.common import lower_words, mix64, row_key, shingle_hashes, stored, word_hashes
+from lastmile.llm.common import keep_rows, lower_words, mix64, row_key, shingle_hashes, stored, word_hashes
 from lastmile.llm.graph import components
 
 SIMILARITY = 0.8
@@ -183,6 +183,4 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY)
 
 def drop_near_copies(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY) -> DataFrame:
     """One row of ``docs`` for each component, with all its columns."""
-    kept = near_copies(docs, size, similarity).filter("kept").select(F.col("row_key").alias("_kept_key"))
-    keyed = docs.withColumn("_row_key", row_key("doc_id", "text"))
-    return keyed.join(kept, F.col("_row_key") == F.col("_kept_key"), "left_semi").drop("_row_key")
+    return keep_rows(docs, near_copies(docs, size, similarity).filter("kept"), once=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lastmile.llm.common import lower_words, mix64, row_key, shingle_hashes, stored, word_hashes
+from lastmile.llm.common import keep_rows, row_key, shingle_hashes, stored, word_hashes
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -187,6 +187,4 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    kept = judge_quality(docs).filter("kept").select(F.col("row_key").alias("_kept_key"))
-    keyed = docs.withColumn("_row_key", row_key("doc_id", "text"))
-    return keyed.join(kept, F.col("_row_key") == F.col("_kept_key"), "left_semi").drop("_row_key")
+    return keep_rows(docs, judge_quality(docs).filter("kept"))
