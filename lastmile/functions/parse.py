@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lastmile import constants as K
 
+# Patterns end in \z: $ would also match before a final newline.
 # ISO date-time: date, 'T' or one space, hh:mm:ss, optional fraction, optional zone.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 # Clock time as order validation accepts it: 1-2 digit hour, ':', 1-2 digit minute.
-CLOCK_TEXT = r"^([0-9]{1,2}):([0-9]{1,2})$"
+CLOCK_TEXT = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 # Clock time as routing reads it: any digits, ':', any digits.
-LOOSE_CLOCK_TEXT = r"^([0-9]+):([0-9]+)$"
+LOOSE_CLOCK_TEXT = r"^([0-9]+):([0-9]+)\z"
 
 
 def iso_timestamp_utc(text: Column) -> Column:
@@ -68,7 +69,7 @@ def speed_kmh(maxspeed_raw: Column, road_type: Column) -> Column:
     by_class = F.lit(K.OTHER_CLASS_SPEED_KMH)
     for road_class, speed in reversed(list(K.CLASS_SPEED_KMH.items())):
         by_class = F.when(road_type == road_class, F.lit(speed)).otherwise(by_class)
-    return (F.when(maxspeed_raw.rlike(r"^[0-9]+$"), maxspeed_raw.try_cast("int"))
+    return (F.when(maxspeed_raw.rlike(r"^[0-9]+\z"), maxspeed_raw.try_cast("int"))
             .when(maxspeed_raw.contains("mph"), mph_speed.try_cast("int"))
             .otherwise(by_class)).cast("int")
 

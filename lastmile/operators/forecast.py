@@ -8,13 +8,12 @@ aggregates and windows over the (small) table of daily counts:
 ``level`` is the mean daily count of the last ``level_days`` days and
 ``weekday_factor`` the ratio of the district's mean count on that weekday to
 its overall mean (1 when the history is too short).  Days without orders
-count as zero: each district's history is expanded over its date range
-before averaging.
+in a district count as zero; dates on which no district has any are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.parse import normalised_district
@@ -26,9 +25,10 @@ def daily_counts(orders: DataFrame) -> DataFrame:
     counts = (orders.select(F.coalesce(normalised_district(F.col("district")), F.lit("(none)")).alias("district"),
                             "run_date")
               .groupBy("district", "run_date").agg(F.count(F.lit(1)).alias("orders")))
-    last_day = counts.agg(F.max("run_date")).scalar()
+    # Dates without any order at all were held back by a quality gate, not idle.
+    days = counts.select("run_date").distinct()
     spans = counts.groupBy("district").agg(F.min("run_date").alias("first_day"))
-    days = spans.select("district", F.explode(F.sequence("first_day", last_day)).alias("run_date"))
+    days = spans.join(F.broadcast(days), F.col("run_date") >= F.col("first_day")).select("district", "run_date")
     return days.join(counts, ["district", "run_date"], "left").fillna(0, subset=["orders"])
 
 
@@ -36,7 +36,7 @@ def forecast_orders(orders: DataFrame, horizon_days: int = 7, level_days: int =
                     min_weeks: int = 2) -> DataFrame:
     """Forecast orders per district for the ``horizon_days`` after the last run date."""
     daily = daily_counts(orders).withColumn("dow", F.dayofweek("run_date"))
-    last_day = F.max("run_date").over(Window.partitionBy(F.lit(1)))
+    last_day = daily.agg(F.max("run_date")).scalar()
     daily = daily.withColumn("_age", F.datediff(last_day, F.col("run_date")))
     stats = daily.groupBy("district").agg(
         F.avg("orders").alias("_mean"),

@@ -75,12 +75,11 @@ def approx_district_distinct_orders(spark: SparkSession, root: str) -> DataFrame
     return REP.approx_district_distinct(O.filter_orders(IN.parcels(spark, root)))
 
 
-def pseudonymize_order_ids(spark: SparkSession, root: str) -> DataFrame:
+def pseudonymize_order_ids(spark: SparkSession, root: str, *, salt: str) -> DataFrame:
     """Clean orders with salted SHA-256 pseudonyms of their ids.
 
-    The salt comes from the session setting ``lastmile.pseudonym_salt``.
+    Whoever knows the salt can link pseudonyms to ids, so the caller must choose it.
     """
-    salt = session_param(spark, "pseudonym_salt", "test-salt")
     return IN.clean(spark, root).select("run_date", "order_id", pseudonym(F.col("order_id"), salt).alias("pseudo_id"))
 
 

@@ -130,7 +130,7 @@ def routes_near_point(spark: SparkSession, root: str) -> DataFrame:
     p = ecef_const(lat, lon)
     cur = IN.current_plans(spark, root)
     located = F.forall("stops", lambda s: s["lat"].isNotNull() & s["lon"].isNotNull())
-    cur = cur.where((F.size("stops") >= 2) & located)
+    cur = cur.where((F.size("stops") >= 2) & located).withColumn("stops", R.sorted_stops(F.col("stops")))
     cur = cur.withColumn("_xyz", F.transform("stops", lambda s: F.struct(*[
         c.alias(n) for c, n in zip(ecef(s["lat"], s["lon"]), ("x", "y", "z"))])))
     cur = cur.withColumn("_m", pairwise(F.col("_xyz"), lambda a, b: segment_geodesic_m(

@@ -177,3 +177,11 @@ def test_circle_polygon_vertices(spark):
     assert coords[1] == pytest.approx((980.785, -195.090), abs=1e-3)
     area = 0.5 * abs(sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(coords, coords[1:])))
     assert area == pytest.approx(3121445.15, abs=0.01)
+
+
+def test_a_final_newline_is_not_part_of_a_value(spark):
+    row = spark.range(1).select(
+        parse.iso_timestamp_utc(F.lit("2025-03-03T10:00:00\n")).alias("created"), parse.clock_is_valid(F.lit("09:00\n")).alias("clock"),
+        parse.window_minutes(F.lit("09:00\n"), 600).alias("minutes"),
+        parse.speed_kmh(F.lit("45\n"), F.lit("residential")).alias("speed"), parse.speed_kmh(F.lit(None).cast("string"), F.lit("residential")).alias("usual")).first()
+    assert row.created is None and not row.clock and row.minutes == 600 and row.speed == row.usual

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from lastmile.plans import fleet, orders, pipeline, roads, routes, routing, warehouse
@@ -10,7 +12,7 @@ QUERIES = {
     **{n: getattr(orders, n) for n in (
         "clean_orders", "order_drop_rates", "validate_orders", "validate_couriers", "validate_road_extracts",
         "bronze_gate", "coordinate_quality_gate", "district_demand_summary", "repeated_order_report",
-        "late_arrival_report", "approx_district_distinct_orders", "pseudonymize_order_ids",
+        "late_arrival_report", "approx_district_distinct_orders",
         "spatial_enrich_orders", "district_hotspots", "project_orders_utm", "order_location_wkt",
         "heatmap_points", "district_order_stats", "density_grid", "orders_within_radius",
         "nearest_available_drivers")},
@@ -25,6 +27,7 @@ QUERIES = {
         "upsert_drivers", "daily_kpis", "latest_kpis", "driver_report", "driver_report_display",
         "fleet_utilisation", "driver_daily_stats", "depot_capacity_vs_demand", "routing_input_check",
         "routing_nodes_with_depot")},
+    "pseudonymize_order_ids": partial(orders.pseudonymize_order_ids, salt="made up for the test"),
     "insert_orders_first_wins": warehouse.insert_orders_first_wins,
     "load_routes": warehouse.load_routes,
     "district_demand_forecast": pipeline.district_demand_forecast,

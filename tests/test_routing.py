@@ -184,3 +184,17 @@ def test_balancing_lowers_the_capped_objective():
     assert sorted(itertools.chain(*routes)) == sorted(itertools.chain(*before))
     assert all(solver.route_length(d, r) <= 50_000 for r in routes)
     assert lengths == [solver.route_length(d, r) for r in routes]
+
+
+@pytest.mark.parametrize("plan", [RT.plan_constrained, RT.plan_distance_capped])
+def test_sectors_serve_as_many_orders_as_one_group(spark, plan):
+    rng = np.random.default_rng(3)
+    orders = spark.createDataFrame(
+        [(D1, "DEP-01", f"o{i:04d}", float(lat), float(lon), *DEPOT, 50, 540, 1260, float(rng.uniform(0, 360)))
+         for i, (lat, lon) in enumerate(zip(rng.uniform(30.03, 30.06, 900), rng.uniform(31.22, 31.25, 900)))],
+        "run_date date, depot_id string, order_id string, lat double, lon double, depot_lat double, depot_lon double, "
+        "units long, ws int, we int, bearing double")
+    fleet = spark.createDataFrame([(D1, "DEP-01", f"d{i}", 500) for i in range(8)],
+                                  "run_date date, depot_id string, driver_id string, cap_units long")
+    served = {most: plan(orders, fleet, max_orders=most).where(F.col("driver_id").isNotNull()).count() for most in (150, 1000)}
+    assert served[150] >= 0.99 * served[1000] > 0

@@ -122,6 +122,8 @@ def test_dashboard_sql_matches_driver_report(spark, sf001):
     from lastmile.plans import fleet
     expected = fleet.driver_report(spark, sf001).where(F.col("run_date") == latest).drop("run_date")
     same_rows(report, expected.select(*report.columns))
+    own = PW.run_report(spark, "SELECT count(*) AS n FROM warehouse_routes WHERE run_date = :day", day=latest)
+    assert own.first().n == spark.table("warehouse_routes").where(F.col("run_date") == latest).count() > 0
 
 
 def test_export_rows_shape(spark, sf0001):
