@@ -25,10 +25,11 @@ def daily_counts(orders: DataFrame) -> DataFrame:
     counts = (orders.select(F.coalesce(normalised_district(F.col("district")), F.lit("(none)")).alias("district"),
                             "run_date")
               .groupBy("district", "run_date").agg(F.count(F.lit(1)).alias("orders")))
-    # Dates without any order at all were held back by a quality gate, not idle.
-    days = counts.select("run_date").distinct()
+    last_day = counts.agg(F.max("run_date")).scalar()
     spans = counts.groupBy("district").agg(F.min("run_date").alias("first_day"))
-    days = spans.join(F.broadcast(days), F.col("run_date") >= F.col("first_day")).select("district", "run_date")
+    days = spans.select("district", F.explode(F.sequence("first_day", last_day)).alias("run_date"))
+    # Dates without any order at all were held back by a quality gate, not idle.
+    days = days.join(counts.select("run_date").distinct(), "run_date", "left_semi")
     return days.join(counts, ["district", "run_date"], "left").fillna(0, subset=["orders"])
 
 
