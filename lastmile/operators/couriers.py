@@ -10,6 +10,8 @@ from lastmile.operators.common import pick_per_key
 
 COURIER_COLUMNS = ["driver_id", "lat", "lon", "capacity_kg", "status", "district", "run_date", "reported_at"]
 DRIVER_COLUMNS = ["driver_id", "lat", "lon", "home_district", "capacity_kg", "status", "last_updated_at"]
+# Stored with each driver, so that a later load knows which run dates have been applied.
+APPLIED_DATES = ["first_run_date", "last_run_date"]
 
 
 def latest_reports(couriers: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def driver_state(reports: DataFrame) -> DataFrame:
                            F.col("district"), F.col("capacity_kg"))
     last_order = F.struct(F.col("run_date"), F.col("reported_at"), F.col("status"), F.col("lat"), F.col("lon"))
     return positioned_reports(reports).groupBy("driver_id").agg(
-        F.min_by(F.struct("district", "capacity_kg"), first_order).alias("first"),
-        F.max_by(F.struct("lat", "lon", "status", "reported_at"), last_order).alias("last"))
+        F.min_by(F.struct("district", "capacity_kg", "run_date"), first_order).alias("first"),
+        F.max_by(F.struct("lat", "lon", "status", "reported_at", "run_date"), last_order).alias("last"))
 
 
 def driver_rows(state: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def driver_rows(state: DataFrame) -> DataFrame:
         "driver_id", F.col("last.lat").alias("lat"), F.col("last.lon").alias("lon"),
         F.col("first.district").alias("home_district"), F.col("first.capacity_kg").alias("capacity_kg"),
         F.coalesce(F.col("last.status"), F.lit("available")).alias("status"),
-        F.col("last.reported_at").alias("last_updated_at"))
+        F.col("last.reported_at").alias("last_updated_at"),
+        F.col("first.run_date").alias("first_run_date"), F.col("last.run_date").alias("last_run_date"))
 
 
 def driver_table(couriers: DataFrame) -> DataFrame:
@@ -75,13 +78,15 @@ def merge_driver_table(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge a driver table built from new reports into a stored one.
 
     Stored drivers keep their district and capacity; position, status and
-    ``last_updated_at`` move to the newer report.  Merging the same updates
-    twice gives the same table.
+    ``last_updated_at`` move to the report of the later run date, then the later
+    report time, as when all dates are loaded at once.  Merging the same
+    updates twice gives the same table.
     """
-    s = stored.select(*DRIVER_COLUMNS).alias("s")
-    u = updates.select(*DRIVER_COLUMNS).alias("u")
+    s = stored.select(*DRIVER_COLUMNS, *APPLIED_DATES).alias("s")
+    u = updates.select(*DRIVER_COLUMNS, *APPLIED_DATES).alias("u")
     newer = F.col("s.driver_id").isNull() | (
-        F.col("u.driver_id").isNotNull() & (F.col("u.last_updated_at") > F.col("s.last_updated_at")))
+        F.col("u.driver_id").isNotNull()
+        & (F.struct("u.last_run_date", "u.last_updated_at") > F.struct("s.last_run_date", "s.last_updated_at")))
     joined = s.join(u, F.col("s.driver_id") == F.col("u.driver_id"), "full_outer")
 
     def pick(c):
@@ -94,4 +99,5 @@ def merge_driver_table(stored: DataFrame, updates: DataFrame) -> DataFrame:
         F.coalesce("s.driver_id", "u.driver_id").alias("driver_id"),
         pick("lat"), pick("lon"),
         keep_first("home_district"), keep_first("capacity_kg"),
-        pick("status"), pick("last_updated_at"))
+        pick("status"), pick("last_updated_at"),
+        F.least("s.first_run_date", "u.first_run_date").alias("first_run_date"), pick("last_run_date"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lastmile import constants as K
 from lastmile.functions.parse import in_valid_box, iso_timestamp_utc
 from lastmile.functions.text import decimal_ratio
-from lastmile.operators.common import nulls_last, pick_per_key
 
 ORDER_COLUMNS = ["order_id", "lat", "lon", "district", "priority", "weight_kg", "created_at",
                  "delivery_window_start", "delivery_window_end", "run_date"]
@@ -39,9 +38,13 @@ TIE_BREAK = ["lat", "lon", "district", "priority", "weight_kg", "delivery_window
 
 
 def dedup_orders(orders: DataFrame) -> DataFrame:
-    """One record per (run_date, order_id): earliest created_at, nulls last."""
-    order_by = nulls_last(F.col("created_at")) + [F.col(c) for c in TIE_BREAK]
-    return pick_per_key(orders, ["run_date", "order_id"], order_by)
+    """One record per (run_date, order_id): earliest created_at, nulls last.
+
+    The record is its own sort order, so each column is shuffled once.
+    """
+    record = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", *TIE_BREAK)
+    first = orders.groupBy("run_date", "order_id").agg(F.min(record).alias("first"))
+    return first.select("run_date", "order_id", "first.*").select(*ORDER_COLUMNS)
 
 
 def clean_candidates(raw: DataFrame) -> DataFrame:
@@ -49,28 +52,35 @@ def clean_candidates(raw: DataFrame) -> DataFrame:
     return dedup_orders(filter_orders(raw.select(*ORDER_COLUMNS))).select(*ORDER_COLUMNS)
 
 
-def drop_rates(raw: DataFrame, candidates: DataFrame,
-               max_drop_pct: float = K.MAX_DROP_RATE_PCT) -> DataFrame:
-    """Per run date: raw rows, kept rows, drop rate (half up, 2 places), pass flag."""
-    raw_counts = raw.groupBy("run_date").agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept_counts = candidates.groupBy("run_date").agg(F.count(F.lit(1)).alias("clean_rows"))
-    rates = (raw_counts.join(kept_counts, "run_date", "left")
-             .withColumn("clean_rows", F.coalesce("clean_rows", F.lit(0)).cast("long"))
+def drop_rates(raw: DataFrame, max_drop_pct: float = K.MAX_DROP_RATE_PCT) -> DataFrame:
+    """Per run date: raw rows, kept rows, drop rate (half up, 2 places), pass flag.
+
+    Cleaning keeps one row per valid id, so both counts come from one pass over
+    the ids; rejected records share the null id.
+    """
+    ids = raw.groupBy("run_date", F.when(keep_condition(), F.col("order_id")).alias("order_id")).agg(
+        F.count(F.lit(1)).alias("n"))
+    rates = (ids.groupBy("run_date").agg(F.sum("n").alias("raw_rows"), F.count("order_id").alias("clean_rows"))
              .withColumn("drop_rate_pct",
                          decimal_ratio((F.col("raw_rows") - F.col("clean_rows")) * 100, F.col("raw_rows"), 2)))
     return rates.select("run_date", "raw_rows", "clean_rows", "drop_rate_pct",
                         (F.col("drop_rate_pct") <= F.lit(max_drop_pct)).alias("passed"))
 
 
+def of_passing_dates(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders of the run dates that passed the drop-rate gate (``rates``: one row per date)."""
+    passing = rates.where("passed").select("run_date")
+    return orders.join(F.broadcast(passing), "run_date", "left_semi").select(*ORDER_COLUMNS)
+
+
 def clean_orders(raw: DataFrame, max_drop_pct: float = K.MAX_DROP_RATE_PCT) -> DataFrame:
-    """Silver orders: kept records of every run date that passes the drop-rate gate.
+    """Silver orders: kept records of every run date that passes the drop-rate gate."""
+    return of_passing_dates(clean_candidates(raw), drop_rates(raw, max_drop_pct))
 
-    The gate table has one row per run date, so it is broadcast into the
-    semi-join that filters the kept records.
-    """
-    candidates = clean_candidates(raw)
-    passing = drop_rates(raw, candidates, max_drop_pct).where("passed").select("run_date")
-    return candidates.join(F.broadcast(passing), "run_date", "left_semi").select(*ORDER_COLUMNS)
+
+def first_dates(clean: DataFrame) -> DataFrame:
+    """``order_id`` and the earliest run date that delivers it."""
+    return clean.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
 
 
 def warehouse_orders(clean: DataFrame) -> DataFrame:
@@ -81,5 +91,4 @@ def warehouse_orders(clean: DataFrame) -> DataFrame:
     that needs few columns reads only those.  ``clean`` has one row per
     (run_date, order_id).
     """
-    first = clean.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
-    return clean.join(first, ["order_id", "run_date"], "left_semi").select(*ORDER_COLUMNS)
+    return clean.join(first_dates(clean), ["order_id", "run_date"], "left_semi").select(*ORDER_COLUMNS)

@@ -61,7 +61,8 @@ def approx_district_distinct(filtered: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def daily_order_counts(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("run_date").agg(F.count_distinct("order_id").alias("total_orders"))
+    """Orders per run date; ``orders`` has one row per order id."""
+    return orders.groupBy("run_date").agg(F.count("order_id").alias("total_orders"))
 
 
 # --------------------------------------------------------------------------- routes

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lastmile import constants as K
 from lastmile.functions.parse import load_units, window_minutes
+from lastmile.operators import couriers as C
+from lastmile.operators import orders as O
 from lastmile.operators import reports as REP
 from lastmile.operators import spatial as SP
 from lastmile.plans import inputs as IN
@@ -14,12 +16,12 @@ from lastmile.plans import inputs as IN
 
 def upsert_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse driver table after applying every courier report date in order."""
-    return IN.drivers(spark, root)
+    return IN.drivers(spark, root).select(*C.DRIVER_COLUMNS)
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders, active drivers, route km and orders per driver."""
-    return REP.daily_kpis(IN.warehouse_orders(spark, root), IN.current_plans(spark, root))
+    return REP.daily_kpis(O.first_dates(IN.clean(spark, root)), IN.current_plans(spark, root))
 
 
 def latest_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ def clean_orders(spark: SparkSession, root: str) -> DataFrame:
 def order_drop_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per run date: raw rows, kept rows, drop rate and whether the gate passes."""
     raw = IN.parcels(spark, root)
-    return O.drop_rates(raw, O.clean_candidates(raw))
+    return O.drop_rates(raw)
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_dedup_keeps_earliest_with_nulls_last_and_exact_ids(spark):
 def test_drop_rate_gate(spark, dropped, passes):
     rows = [parcel(f"o{i}") for i in range(500 - dropped)] + [parcel(None) for _ in range(dropped)]
     raw = spark.createDataFrame(rows, PARCELS)
-    rate = O.drop_rates(raw, O.clean_candidates(raw)).first()
+    rate = O.drop_rates(raw).first()
     assert rate.raw_rows == 500 and rate.passed is passes
     assert rate.drop_rate_pct == pytest.approx(dropped / 5)
     assert O.clean_orders(raw).count() == (500 - dropped if passes else 0)
@@ -60,7 +60,7 @@ def test_drop_rate_gate(spark, dropped, passes):
 
 def test_repeats_across_dates_are_not_drops(spark):
     raw = spark.createDataFrame([parcel("a"), parcel("a", run_date=D2)], PARCELS)
-    rates = {r.run_date: r.drop_rate_pct for r in O.drop_rates(raw, O.clean_candidates(raw)).collect()}
+    rates = {r.run_date: r.drop_rate_pct for r in O.drop_rates(raw).collect()}
     assert rates == {D1: 0.0, D2: 0.0}
 
 

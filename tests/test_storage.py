@@ -86,6 +86,32 @@ def test_driver_upsert_keeps_first_district_and_capacity(spark):
     same_rows(C.merge_driver_table(merged, later), merged)          # rerun changes nothing
 
 
+def test_later_run_date_wins_although_its_report_is_older(spark):
+    # Made-up reports: the second day's report carries a time of the day before.
+    day1 = spark.createDataFrame([_report("d1", D1, 9, lat=30.0)], COURIERS)
+    day2 = spark.createDataFrame([("d1", 30.5, 31.2, 30.0, "busy", "Home", D2, dt.datetime(2025, 3, 3, 8))], COURIERS)
+    at_once = C.driver_table(day1.unionByName(day2))
+    assert at_once.first().lat == 30.5
+    same_rows(C.merge_driver_table(C.driver_table(day1), C.driver_table(day2)), at_once)
+    same_rows(C.merge_driver_table(at_once, C.driver_table(day1)), at_once)
+
+
+def test_reloading_a_date_without_plans_removes_its_routes(spark, sf0001):
+    from lastmile.plans import fleet
+    root = fresh_dir()
+    parcels, couriers = IN.parcels(spark, sf0001), IN.couriers(spark, sf0001)
+    plans, depots = IN.route_plans(spark, sf0001), IN.depots(spark, sf0001)
+    PW.load_warehouse_job(spark, root, parcels, couriers, plans, depots)
+    store = TableStore(spark, root)
+    same_rows(store.read("daily_kpis"), fleet.daily_kpis(spark, sf0001))
+    before = store.read("routes")
+    day = before.agg(F.min("run_date")).first()[0]
+    of_day = F.col("run_date") == day
+    PW.load_warehouse_job(spark, root, parcels.where(of_day), couriers.where(of_day), plans.where("false"), depots)
+    same_rows(store.read("routes"), before.where(~of_day))
+    assert store.read("daily_kpis").where(of_day & (F.col("active_drivers") > 0)).count() == 0
+
+
 def test_orders_first_wins_across_loads(spark):
     def rows(day, ids, district):
         return spark.createDataFrame([(i, 30.0, 31.2, district, "high", 1.0, "2025-03-03T01:00:00", "09:00", "21:00", day)
