@@ -57,7 +57,7 @@ def test_python_runs_only_in_route_planning(spark, sf0001, name):
 
 def test_keyed_picks_combine_before_the_shuffle(spark, sf0001):
     plan = physical(orders.clean_orders(spark, sf0001))
-    assert "partial_min_by" in plan
+    assert "partial_min(" in plan
     plan = physical(routes.routes_for_date(spark, sf0001))
     assert "partial_max(planned_at" in plan
 
