@@ -204,6 +204,39 @@ def arrival_windows(visits: Column) -> Column:
     return F.aggregate(visits, init, merge, finish)
 
 
+def leg_minutes(visits: Column) -> Column:
+    """Arc minutes from the depot to the first stop, between stops, and back."""
+    depot = F.struct(F.col("depot_lat").alias("lat"), F.col("depot_lon").alias("lon"))
+    points = F.concat(F.array(depot), F.transform(visits, lambda v: F.struct(v["lat"], v["lon"])), F.array(depot))
+    return pairwise(points, lambda a, b: arc_minutes(floor_haversine_m(a["lat"], a["lon"], b["lat"], b["lon"])).cast("long"))
+
+
+def timetable(windows: Column, minutes: Column) -> Column:
+    """One schedule per route: ``(position, departure_min, arrival_min, wait_min)`` per stop and the return.
+
+    ``windows`` are the ``arrival_windows``, ``minutes`` the ``leg_minutes``.  The
+    schedule returns as early as possible.  Walking back from there, each node is
+    left as late as its window and the next arrival allow, so there is little
+    waiting.  All times are null where no schedule meets every window.
+    """
+    item = "struct<position:int,departure_min:bigint,arrival_min:bigint,wait_min:bigint>"
+    before = F.concat(F.array(F.lit(K.DAY_MIN).cast("long")), F.transform(windows, lambda w: w["latest_min"]))
+    legs = F.reverse(F.transform(windows, lambda w, i: F.struct(
+        w["position"].alias("position"), F.get(minutes, i).alias("minutes"), F.get(before, i).alias("latest_before"))))
+    back = F.element_at(windows, -1)["earliest_min"]
+
+    def step(acc: Column, leg: Column) -> Column:
+        departure = acc["at"] - leg["minutes"]
+        time_before = F.least(departure, leg["latest_before"])
+        row = F.struct(leg["position"], departure, acc["at"], departure - time_before).cast(item)
+        none = F.struct(leg["position"], *[F.lit(None).cast("long")] * 3).cast(item)
+        return F.struct(time_before.alias("at"),
+                        F.concat(F.array(F.when(back.isNull(), none).otherwise(row)), acc["rows"]).alias("rows"))
+
+    start = F.struct(back.alias("at"), F.array().cast(f"array<{item}>").alias("rows"))
+    return F.aggregate(legs, start, step, lambda acc: acc["rows"])
+
+
 def add_running_load(df: DataFrame, visits_col: str = "visits", out: str = "loaded") -> DataFrame:
     """Add visits with leg metres, running load units and running metres."""
     depot = F.struct(F.col("depot_lat").alias("lat"), F.col("depot_lon").alias("lon"))

@@ -14,7 +14,7 @@ from lastmile.operators import orders as O
 from lastmile.operators import routes as R
 from lastmile.session import session_param
 from lastmile.sources import tables
-from lastmile.sources.schemas import SILVER_ORDERS
+from lastmile.sources.dated import DatedTable
 
 
 def parcels(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     """
     silver = session_param(spark, "silver_orders")
     if silver:
-        return spark.read.schema(SILVER_ORDERS).parquet(silver).select(*O.ORDER_COLUMNS)
+        return DatedTable(spark, silver).read().select(*O.ORDER_COLUMNS)
     return O.clean_orders(parcels(spark, root))
 
 

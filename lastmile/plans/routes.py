@@ -99,6 +99,18 @@ def route_arrival_windows(spark: SparkSession, root: str) -> DataFrame:
         F.col("w.earliest_min").alias("earliest_min"), F.col("w.latest_min").alias("latest_min"))
 
 
+def route_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """A timetable for every current route: when to leave, arrive and wait at each stop and for the return."""
+    routes = _enriched(spark, root).where(F.size("visits") > 0)
+    routes = (routes.withColumn("_windows", R.arrival_windows(F.col("visits")))
+              .withColumn("_minutes", R.leg_minutes(F.col("visits")))
+              .withColumn("_times", R.timetable(F.col("_windows"), F.col("_minutes"))))
+    rows = routes.select("run_date", "driver_id", F.inline(F.arrays_zip(
+        F.col("_times").alias("t"), F.transform("visits", lambda v: v["order_id"]).alias("order_id"))))
+    return rows.select("run_date", "driver_id", F.col("t.position").alias("position"), "order_id",
+                       *[F.col(f"t.{c}").cast("int").alias(c) for c in ("departure_min", "arrival_min", "wait_min")])
+
+
 def route_plan_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit of every current plan: length, load, windows and stop anomalies."""
     routes = _enriched(spark, root, with_replans=True).where(F.size("stops") > 0)

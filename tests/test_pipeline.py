@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lastmile.operators import forecast as FC
 from lastmile.plans import inputs as IN
-from lastmile.plans import pipeline
-from lastmile.sources.schemas import SILVER_ORDERS
+from lastmile.plans import pipeline, stages
+from lastmile.sources.dated import DatedTable
 
 
 def test_forecast_beats_naive_on_held_out_week(spark, sf001):
@@ -41,11 +41,11 @@ def test_daily_run_rerun_leaves_other_dates_alone(spark, sf0001):
     dates = sorted(r.run_date for r in IN.parcels(spark, sf0001).select("run_date").distinct().collect())
     summary = pipeline.run_daily_pipeline(spark, sf0001, lake, gate="warn").collect()
     assert {r.run_date for r in summary} == set(dates)
-    silver = spark.read.schema(SILVER_ORDERS).parquet(f"{lake}/silver/orders")
+    silver = DatedTable(spark, f"{lake}/silver/orders").read()
     before = silver.where(F.col("run_date") != dates[0]).collect()
     again = pipeline.run_daily_pipeline(spark, sf0001, lake, first=dates[0], last=dates[0], gate="warn").collect()
     assert [r.run_date for r in again] == [dates[0]]
-    after = spark.read.schema(SILVER_ORDERS).parquet(f"{lake}/silver/orders")
+    after = DatedTable(spark, f"{lake}/silver/orders").read()
     assert sorted(map(tuple, after.where(F.col("run_date") != dates[0]).collect())) == sorted(map(tuple, before))
     passing = [r for r in summary if r.drop_gate_passed]
     assert passing and all(r.orders_planned + r.orders_unassigned == r.clean_orders for r in passing)
@@ -54,9 +54,8 @@ def test_daily_run_rerun_leaves_other_dates_alone(spark, sf0001):
 
 def test_queries_can_read_a_written_silver_table(spark, sf0001):
     from lastmile.plans import orders as PO
-    from lastmile.sources.landing import write_partitioned_parquet
     lake = tempfile.mkdtemp(prefix="lastmile-silver-")
-    write_partitioned_parquet(IN.clean(spark, sf0001), f"{lake}/silver")
+    DatedTable(spark, f"{lake}/silver").replace(IN.clean(spark, sf0001), stages.run_dates(IN.parcels(spark, sf0001)))
     direct = PO.district_order_stats(spark, sf0001).collect()
     spark.conf.set("lastmile.silver_orders", f"{lake}/silver")
     try:
