@@ -24,6 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)       # repeated over the sources in code point order,
 MAX_EPOCHS = 3                  # no document is taken more often than this
 BLOCKS_PER_SOURCE = 512         # the driver plans with this many sums per source
 SHARDS = 64
+BROADCAST_ROWS = 200_000        # a plan with more blocks is joined by a shuffle
 
 
 def word_count(text: Column) -> Column:
@@ -119,7 +120,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int =
         rows += [(name, b, totals[i], targets[i], s) for b, s in goes.items()]
     plan = docs.sparkSession.createDataFrame(
         rows, "_source string, _block int, source_size long, target double, shards array<int>")
-    return sized, plan
+    return sized, F.broadcast(plan) if len(rows) <= BROADCAST_ROWS else plan
 
 
 def mix_report(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
@@ -129,14 +130,14 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame
     Repeated rows are documents like others.
     """
     sized, plan = plan_mix(docs, weights)
-    return (sized.join(F.broadcast(plan), ["_source", "_block"])
+    return (sized.join(plan, ["_source", "_block"])
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken")))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = SHARDS) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as it is taken, shuffled within shards."""
     _, plan = plan_mix(docs, weights, shards)
-    taken = (placed(docs).join(F.broadcast(plan.select("_source", "_block", "shards")), ["_source", "_block"])
+    taken = (placed(docs).join(plan.select("_source", "_block", "shards"), ["_source", "_block"])
              .select("row", F.posexplode("shards").alias("time", "shard")))
     order = F.xxhash64("row.doc_id", "row.text", "time")
     return taken.repartition("shard").sortWithinPartitions("shard", order).select("row.*")

@@ -62,11 +62,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null labels are left out.
     At most ``rows`` labelled documents are used, those with the smallest hash of
-    their id, so the sample is the same on every run and its size is bounded.
+    their id, so the sample is the same on every run and its size is bounded.  Of
+    documents that share an id, one is used.
     """
     chosen = (labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id", "text").alias("order"), "text", "toxic")
+    order = F.xxhash64("doc_id", "text")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
+              .agg(F.min(order).alias("order"), F.min_by("text", order).alias("text")))
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("order")
