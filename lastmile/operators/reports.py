@@ -7,12 +7,12 @@ KPI view counts every route once, not once per order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile import constants as K
 from lastmile.functions.geo import floor_haversine_m
-from lastmile.functions.parse import capacity_units, load_units, utc_date
+from lastmile.functions.parse import capacity_units, load_units, utc_date, window_minutes
 from lastmile.functions.text import decimal_ratio, round_half_up
 from lastmile.operators.couriers import available_couriers, routing_couriers
 from lastmile.operators.spatial import assign_depot
@@ -74,6 +74,36 @@ def planned_stops(current: DataFrame) -> DataFrame:
             .where(F.col("order_id").isNotNull()).distinct())
 
 
+def delivery_performance(attempts: DataFrame, current: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per run date: orders planned, missed, tried, delivered, delivered at the first try and on time.
+
+    Scans are first reduced to one row per date and order, so the look back at an
+    order's earlier dates and the joins move no single scans.  Orders that
+    ``warehouse`` lacks have the default delivery window.
+    """
+    delivered = F.lower(F.trim("outcome")) == "delivered"
+    tried = attempts.where(F.col("order_id").isNotNull()).groupBy("run_date", "order_id").agg(
+        F.min("attempted_at").alias("first_at"), F.min(F.when(delivered, F.col("attempted_at"))).alias("delivered_at"))
+    tried = tried.withColumn("ever_first_at", F.min("first_at").over(Window.partitionBy("order_id")))
+    windows = warehouse.select(
+        "order_id", window_minutes(F.col("delivery_window_start"), K.DEFAULT_WINDOW_START_MIN).alias("start"),
+        window_minutes(F.col("delivery_window_end"), K.DEFAULT_WINDOW_END_MIN).alias("end"))
+    minute = F.floor(F.pmod(F.unix_seconds("delivered_at"), F.lit(86_400)) / 60)
+    on_time = minute.between(F.coalesce("start", F.lit(K.DEFAULT_WINDOW_START_MIN)),
+                             F.coalesce("end", F.lit(K.DEFAULT_WINDOW_END_MIN)))
+    orders = (tried.join(windows, "order_id", "left").withColumn("on_time", on_time).withColumn("tried", F.lit(True))
+              .join(planned_stops(current).withColumn("planned", F.lit(True)), ["run_date", "order_id"], "full_outer"))
+    counts = orders.groupBy("run_date").agg(
+        F.count("planned").alias("planned_orders"),
+        F.count_if(F.col("planned") & F.col("tried").isNull()).alias("missed_orders"),
+        F.count("tried").alias("attempted_orders"), F.count("delivered_at").alias("delivered_orders"),
+        F.count_if(F.col("delivered_at") <= F.col("ever_first_at")).alias("first_try_orders"),
+        F.count_if("on_time").alias("on_time_orders"))
+    dates = attempts.select("run_date").union(current.select("run_date")).distinct()
+    return dates.join(counts, "run_date", "left").fillna(0).withColumn(
+        "delivered_pct", decimal_ratio(F.col("delivered_orders") * 100, F.col("attempted_orders"), 2))
+
+
 def unassigned_orders(clean: DataFrame, current: DataFrame) -> DataFrame:
     """Clean orders no current plan of the same date serves."""
     return clean.join(planned_stops(current), ["run_date", "order_id"], "left_anti").select(

@@ -33,6 +33,10 @@ def route_plans(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "route_plans")
 
 
+def attempts(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "delivery_attempts")
+
+
 def depots(spark: SparkSession, root: str) -> DataFrame:
     return tables.depots(spark, root)
 

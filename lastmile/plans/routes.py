@@ -174,6 +174,11 @@ def service_level_by_district(spark: SparkSession, root: str) -> DataFrame:
     return REP.service_level(IN.clean(spark, root), IN.current_plans(spark, root))
 
 
+def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, what became of the planned orders at the door: missed, delivered, at the first try, on time."""
+    return REP.delivery_performance(IN.attempts(spark, root), IN.current_plans(spark, root), IN.warehouse_orders(spark, root))
+
+
 def depot_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per date and depot: routes, stops, km and stops per route."""
     return REP.depot_daily_kpis(IN.current_plans(spark, root))

@@ -35,6 +35,10 @@ ROUTE_PLANS = _struct(
     ("driver_id", S), ("stops", STOPS), ("total_distance_m", L), ("total_distance_km", D),
     ("depot_id", S), ("run_date", DT), ("planned_at", TS))
 
+DELIVERY_ATTEMPTS = _struct(
+    ("order_id", S), ("driver_id", S), ("lat", D), ("lon", D), ("outcome", S),
+    ("run_date", DT), ("attempted_at", TS))
+
 DEPOTS = _struct(("depot_id", S), ("depot_name", S), ("lat", D), ("lon", D))
 ZONES = _struct(
     ("district", S), ("depot_id", S), ("lat_min", D), ("lat_max", D),
@@ -45,6 +49,7 @@ TABLES = {
     "couriers": COURIERS,
     "road_extracts": ROAD_EXTRACTS,
     "route_plans": ROUTE_PLANS,
+    "delivery_attempts": DELIVERY_ATTEMPTS,
     "depots": DEPOTS,
     "zones": ZONES,
 }

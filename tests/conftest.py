@@ -16,7 +16,7 @@ import pytest
 
 from lastmile.session import build_session
 
-TABLES = ["parcels", "couriers", "road_extracts", "route_plans", "depots", "zones"]
+TABLES = ["parcels", "couriers", "road_extracts", "route_plans", "delivery_attempts", "depots", "zones"]
 
 
 @pytest.fixture(scope="session")
