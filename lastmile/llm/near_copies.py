@@ -10,11 +10,16 @@ a greater depth, where it is sparse, to a smaller one.
 A sketch of the set, carried along, discards neighbours that are clearly
 different.  The others are compared on their full sets.  Linked documents form
 components, which are found without listing all pairs of a large group.
+
+Where more rows start alike than a row has neighbours, a link can hide among
+them: one original with thousands of versions that differ more from each other
+than from it.  Such crowded runs are searched whole, all rows against all rows
+of other components, in blocks that are spread over the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +36,12 @@ SKETCH = 64                     # one-byte MinHash values that estimate the simi
 # Estimates scatter by 0.05 around a similarity of 0.8, so this lets 9,999 of 10,000 such pairs pass.
 LEAST_ESTIMATE = 0.60
 FIRST_LINKS = 2                 # candidates per document that are confirmed first
+# Rows that start with the same values form a run.  Two sets with a similarity of 0.8 share
+# no run of two values in any order once in ten million times.
+RUN_VALUES = 2
+# Six standard deviations below 0.8: passes all but one of some ten million such pairs.
+LEAST_CROWDED_ESTIMATE = 0.5
+SKETCH_BLOCK, SET_BLOCK = 4096, 1024    # rows on each side of a task's comparison, which bounds its memory
 
 _RNG = np.random.default_rng(20)
 FACTORS = (_RNG.integers(0, 1 << 32, TREES * DEPTH + SKETCH, np.uint32) | np.uint32(1))[:, None]
@@ -129,6 +140,119 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(first, "a").join(second, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
+def in_blocks(rows: DataFrame, group: str, per_block: int, least: int = 2) -> DataFrame:
+    """Deal the rows of each group to pairs of blocks, so that rows of different components meet.
+
+    Adds ``first, second, own``: the pair of blocks, and which of them holds the
+    row.  Left out are groups of one component and those under ``least`` rows.
+    The largest component of a large group has blocks to itself, and these are
+    not paired with each other.
+    """
+    sizes = rows.groupBy(group, "root").count().groupBy(group).agg(
+        F.sum("count").alias("n"), F.count("*").alias("n_roots"), F.max(F.struct("count", "root")).alias("top"))
+    large = F.col("n") > per_block
+    blocks = stored(sizes.filter((F.col("n_roots") > 1) & (F.col("n") >= least)).select(
+        group, F.when(large, F.col("top.root")).alias("main"),
+        F.ceil(F.when(large, F.col("top.count")).otherwise(0) / per_block).alias("n_main"),
+        F.ceil((F.col("n") - F.when(large, F.col("top.count")).otherwise(0)) / per_block).alias("n_rest")), "blocks")
+    in_main = F.col("root") == F.col("main")
+    spot = F.xxhash64("set_key")
+    own = F.when(in_main, F.col("n_rest") + F.pmod(spot, "n_main")).otherwise(F.pmod(spot, "n_rest"))
+    last = F.when(in_main, F.col("n_rest")).otherwise(F.col("n_rest") + F.col("n_main")) - 1
+    return (rows.join(blocks, group).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
+            .drop("main", "n_main", "n_rest", "other"))
+
+
+def connecting(labels: np.ndarray, left: np.ndarray, right: np.ndarray,
+               alike: Callable[[np.ndarray], np.ndarray]) -> tuple[list[int], list[int]]:
+    """Pairs of rows that connect what all alike pairs of ``left`` and ``right`` connect.
+
+    ``alike`` gives one row of truth values over ``right`` for each row asked
+    for.  Rows with equal labels are connected already.
+    """
+    labels, a, b = labels.copy(), [], []
+    for start in range(0, len(left), 256):
+        part = left[start:start + 256]
+        for i, found in zip(part, alike(part)):
+            partners = right[found]
+            while len(partners := partners[labels[partners] != labels[i]]):
+                a.append(i)
+                b.append(partners[0])
+                labels[labels == labels[partners[0]]] = labels[i]
+    return a, b
+
+
+def sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the rows of the first and of the second block."""
+    own = rows["own"].to_numpy()
+    return np.flatnonzero(own == rows["first"].iloc[0]), np.flatnonzero(own == rows["second"].iloc[0])
+
+
+def similar_sketches(rows: pd.DataFrame) -> pd.DataFrame:
+    """``a, b``: set keys that connect all rows of different components with similar sketches."""
+    left, right = sides(rows)
+    values = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH).T.copy()
+    root, key = rows["root"].to_numpy(), rows["set_key"].to_numpy()
+
+    def alike(i: np.ndarray) -> np.ndarray:
+        same = np.zeros((len(i), len(right)), np.uint8)
+        for value in values:
+            same += value[i][:, None] == value[right]
+        return (same >= LEAST_CROWDED_ESTIMATE * SKETCH) & (root[i][:, None] != root[right])
+
+    a, b = connecting(np.arange(len(rows)), left, right, alike)
+    return pd.DataFrame({"a": key[a], "b": key[b]}, dtype=np.int64)
+
+
+def common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each set of ``left`` has in common with each of ``right``."""
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = counts > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out, step = np.zeros((len(left), len(right)), np.float32), 4096
+    for start in range(0, int(shared.sum()), step):
+        here = slice(*np.searchsorted(column, [start, start + step]))
+        holds = np.zeros((len(sets), step), np.float32)
+        holds[row[here], column[here] - start] = 1
+        out += holds[left] @ holds[right].T
+    return out
+
+
+def crowded_links(sets: DataFrame, roots: DataFrame, full_sets: Callable[[DataFrame], DataFrame],
+                  similarity: float) -> DataFrame:
+    """``a, b``: roots of components that a link within a crowded run connects."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+        t, F.substring("trees", t * (2 * DEPTH) + 1, F.lit(2 * RUN_VALUES))))
+    rooted = stored(sets.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+                    .select("set_key", F.coalesce("root", "set_key").alias("root"), "trees", "sketch"), "rooted")
+    runs = in_blocks(rooted.select("set_key", "root", F.explode(starts).alias("run")), "run", SKETCH_BLOCK,
+                     NEIGHBOURS + 2)
+    similar = (runs.join(rooted.select("set_key", "sketch"), "set_key").groupBy("run", "first", "second")
+               .applyInPandas(similar_sketches, "a long, b long"))
+    # A link between components lies within one cluster of similar sketches.
+    clusters = components(stored(similar, "similar")).toDF("set_key", "cluster").join(rooted.select("set_key", "root"), "set_key")
+    clusters = stored(clusters, "clusters")
+    percent = round(100 * similarity)
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = sides(rows)
+        found, root = list(rows["shingles"]), rows["root"].to_numpy()
+        common, n = common_counts(found, left, right), np.array([len(s) for s in found])
+        near = np.zeros((len(rows), len(right)), bool)
+        near[left] = 100 * common >= percent * (n[left][:, None] + n[right] - common)
+        a, b = connecting(root, left, right, lambda i: near[i])
+        return pd.DataFrame({"a": root[a], "b": root[b]}, dtype=np.int64)
+
+    full = stored(full_sets(clusters.select("set_key")), "full-sets")
+    return (in_blocks(clusters, "cluster", SET_BLOCK).join(full, "set_key").groupBy("cluster", "first", "second")
+            .applyInPandas(linked, "a long, b long"))
+
+
 def near_copies(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept, row_key``.
 
@@ -145,16 +269,17 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY)
     pairs = stored(candidate_pairs(sets), "pairs")
 
     # Full sets are built again, only for the texts that have a candidate.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = needed.join(sets.select("set_key", F.col("row_key").alias("_key")), "set_key")
-
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, size).view(np.int64) for t in texts], dtype=object)
 
-    texts = docs.select(row_key("doc_id", "text").alias("_row_key"), "text")
-    full = stored(texts.join(wanted, F.col("_row_key") == F.col("_key")).dropDuplicates(["set_key"])
-                  .select("set_key", full_set("text").alias("shingles")), "full-sets")
+    def full_sets(needed: DataFrame) -> DataFrame:
+        wanted = needed.join(sets.select("set_key", F.col("row_key").alias("_key")), "set_key")
+        texts = docs.select(row_key("doc_id", "text").alias("_row_key"), "text")
+        return (texts.join(wanted, F.col("_row_key") == F.col("_key")).dropDuplicates(["set_key"])
+                .select("set_key", full_set("text").alias("shingles")))
+
+    full = stored(full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()), "full-sets")
 
     # The best candidates of each document mostly connect its group already; of
     # the others only those between different groups can add anything.
@@ -169,9 +294,11 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY)
                   .join(root_a, F.col("a") == F.col("_a"), "left").join(root_b, F.col("b") == F.col("_b"), "left")
                   .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
     roots = components(links.union(confirmed(open_pairs, full, similarity)))
+    joined = components(stored(crowded_links(sets, roots, full_sets, similarity), "links")).toDF("_root", "top")
 
     grouped = sets.select("set_key", "least_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-    grouped = stored(grouped.select("set_key", "least_id", F.coalesce("root", "set_key").alias("root")), "groups")
+    grouped = grouped.withColumn("root", F.coalesce("root", "set_key")).join(joined, F.col("root") == F.col("_root"), "left")
+    grouped = stored(grouped.select("set_key", "least_id", F.coalesce("top", "root").alias("root")), "groups")
     # Written first, so that Spark can split the join where one component is very large.
     least = stored(grouped.groupBy("root").agg(F.min("least_id").alias("component_id")), "groups")
     of_set = grouped.join(least, "root").select(F.col("set_key").alias("_set"), "component_id")

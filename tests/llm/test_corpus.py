@@ -192,6 +192,22 @@ def test_near_copies(docs, empty, size):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_of_a_crowded_original(spark, monkeypatch):
+    """Versions that are near their original only, and many more than a row has neighbours."""
+    monkeypatch.setattr(near_copies, "SKETCH_BLOCK", 300)
+    monkeypatch.setattr(near_copies, "SET_BLOCK", 200)
+    words = [f"o{i}" for i in range(400)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 1500):        # made-up edits: eight words replaced
+        edits = dict.fromkeys(np.random.default_rng(i).choice(400, 8, replace=False).tolist(), f"v{i}")
+        rows.append((i, " ".join(edits.get(k, w) for k, w in enumerate(words))))
+    sets = [set(near_copies.shingle_set(t, 5).tolist()) for _, t in rows]
+    near = [len(sets[0] & s) >= 0.8 * len(sets[0] | s) for s in sets]
+    assert all(near)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.component_id for r in near_copies.near_copies(table).collect()} == {0}
+
+
 def test_language_model(docs, empty):
     training = docs.filter("doc_id % 3 != 0")
     model = language_model.LanguageModel(training)
