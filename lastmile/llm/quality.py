@@ -6,13 +6,12 @@ language and source a minimum-covariance-determinant estimate finds the centre
 and spread of the tightest ``SUPPORT`` of its texts; texts whose Mahalanobis
 distance from it is extreme are rejected.  The estimate is refined by
 concentration steps.  Each step is an aggregate over all rows: distances, their
-``SUPPORT`` quantile, then mean and covariance of the rows within it.
+``SUPPORT`` quantile, then mean and covariance of the rows within it.  Estimates
+are a table with a row for each group, so their number has no bound.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,10 +26,7 @@ SUPPORT = 0.75          # share of a group's texts that its estimate rests on
 STEPS = 5               # concentration steps
 # Squared distance, in units of a group's median squared distance, above which a text is rejected.
 MAX_DISTANCE = 30.0
-# A language and source needs this share of all texts for an estimate of its own,
-# so there are at most 2,000 estimates however many sources there are; the texts
-# of smaller ones are judged together.
-MIN_GROUP_SHARE = 1 / 2000
+# Texts that a language and source needs for an estimate of its own, whatever the size of the corpus.
 MIN_GROUP_ROWS = 100
 
 FEATURES = ["symbols", "capitals", "digits", "punctuation", "duplicate_lines", "repeated_words", "word_length",
@@ -85,76 +81,69 @@ def with_stats(docs: DataFrame) -> DataFrame:
             .select("doc_id", "lang", "source", "row_key", "s.*"))
 
 
-class Estimate:
-    """Centre, inverse covariance and scale of one group."""
-
-    def __init__(self, centre: np.ndarray, covariance: np.ndarray, scale: float = 1.0):
-        self.centre = centre
-        self.inverse = np.linalg.inv(covariance + np.diag(MIN_SPREAD ** 2))
-        self.scale = scale
-
-    def distance(self, x: np.ndarray) -> np.ndarray:
-        """Squared Mahalanobis distance of each row of ``x``."""
-        d = x - self.centre
-        return np.einsum("ij,jk,ik->i", d, self.inverse, d) / self.scale
+def pools(sizes: DataFrame) -> DataFrame:
+    """``group, pool``: whose texts each group (``group, language, count``) is judged with.
 
+    Groups of enough texts stand alone.  Smaller ones of a language are judged
+    together or, if they are too few even so, with the language's largest group.
+    Only languages with too few texts in all share one estimate.
+    """
+    enough = F.col("count") >= MIN_GROUP_ROWS
+    languages = sizes.groupBy("language").agg(F.sum(F.when(enough, 0).otherwise(F.col("count"))).alias("rest"),
+                                              F.max(F.struct("count", "group")).alias("top"))
+    return sizes.join(languages, "language").select("group", F.when(enough, F.col("group"))
+                                                    .when(F.col("rest") >= MIN_GROUP_ROWS, F.concat(F.lit("all "), "language"))
+                                                    .when(F.col("top.count") >= MIN_GROUP_ROWS, F.col("top.group"))
+                                                    .otherwise("other").alias("pool"))
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def inverse(covariances: pd.Series) -> pd.Series:
+    """Inverse of each covariance matrix, given and returned row by row."""
+    p = len(FEATURES)
+    return pd.Series([np.linalg.inv(np.reshape(c, (p, p)) + np.diag(MIN_SPREAD ** 2)).ravel() for c in covariances],
+                     dtype=object)
 
-def with_distance(rows: DataFrame, estimates: dict[str, Estimate]) -> DataFrame:
-    """Add each row's squared distance from the estimate of its group."""
-    @F.pandas_udf("double")
-    def distance(group: pd.Series, features: pd.Series) -> pd.Series:
-        out = np.zeros(len(group))
-        for name, where in group.groupby(group).groups.items():
-            at = group.index.get_indexer(where)
-            out[at] = estimates[name].distance(np.stack(features.loc[where].to_numpy()))
-        return pd.Series(out)
 
-    return rows.withColumn("distance", distance("group", "features"))
+def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add each row's squared Mahalanobis distance from the estimate of its pool, and the estimate's other columns."""
+    p = len(FEATURES)
+    off = [F.col("features")[i] - F.col("centre")[i] for i in range(p)]
+    distance = sum(off[i] * sum(F.col("inverse")[i * p + j] * off[j] for j in range(p)) for i in range(p))
+    return rows.join(estimates, "pool").withColumn("distance", distance).drop("centre", "inverse")
 
 
-def moments(rows: DataFrame, limits: dict[str, float]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean and covariance of each group's rows with a distance up to its limit."""
+def moments(rows: DataFrame) -> DataFrame:
+    """``pool, centre, inverse``: mean and inverse covariance of each pool's rows."""
     p = len(FEATURES)
+    x = [F.col("features")[i] for i in range(p)]
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    means = rows.groupBy("pool").agg(*[F.avg(x[i]).alias(f"m{i}") for i in range(p)],
+                                     *[F.avg(x[i] * x[j]).alias(f"m{i}_{j}") for i, j in pairs])
+    covariance = [F.col(f"m{min(i, j)}_{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}") for i in range(p) for j in range(p)]
+    return means.select("pool", F.array(*[f"m{i}" for i in range(p)]).alias("centre"),
+                        inverse(F.array(*covariance)).alias("inverse"))
+
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, part in batch.groupby("group"):
-                x = np.stack(part["features"].to_numpy())[part["distance"].to_numpy() <= limits[name]]
-                x1 = np.hstack([np.ones((len(x), 1)), x])
-                sums[name] = sums.get(name, 0) + x1.T @ x1
-        if sums:
-            yield pd.DataFrame({"group": list(sums), "sums": [s.ravel().tolist() for s in sums.values()]})
-
-    parts = rows.select("group", "features", "distance").mapInPandas(partial, "group string, sums array<double>")
-    total = parts.groupBy("group").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range((p + 1) ** 2)])
-    out = {}
-    for name, *sums in total.collect():
-        m = np.array(sums).reshape(p + 1, p + 1)
-        centre = m[0, 1:] / m[0, 0]
-        out[name] = centre, m[1:, 1:] / m[0, 0] - np.outer(centre, centre)
-    return out
-
-
-def estimate_groups(rows: DataFrame) -> dict[str, Estimate]:
-    """A robust estimate for every group of ``rows`` (columns ``group``, ``features``)."""
+def estimate_pools(rows: DataFrame) -> DataFrame:
+    """``pool, centre, inverse, scale``: a robust estimate for every pool of ``rows`` (``pool``, ``features``)."""
     p = len(FEATURES)
-    quartiles = rows.groupBy("group").agg(
-        *[F.percentile_approx(F.col("features")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p)]).collect()
+    quartiles = rows.groupBy("pool").agg(
+        *[F.percentile_approx(F.col("features")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p)])
     # Start from medians and quartile ranges, which no minority of texts can move.
-    estimates = {name: Estimate(np.array([x[1] for x in q]), np.diag([((x[2] - x[0]) / 1.349) ** 2 for x in q]))
-                 for name, *q in quartiles}
+    spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)
+              for i in range(p) for j in range(p)]
+    estimates = stored(quartiles.select("pool", F.array(*[F.col(f"q{i}")[1] for i in range(p)]).alias("centre"),
+                                        inverse(F.array(*spread)).alias("inverse")), "estimates")
 
-    def quantiles(share: float) -> dict[str, float]:
-        found = with_distance(rows, estimates).groupBy("group").agg(F.percentile_approx("distance", share, 1000))
-        return dict(found.collect())
+    def quantiles(share: float, name: str) -> DataFrame:
+        found = with_distance(rows, estimates).groupBy("pool").agg(F.percentile_approx("distance", share, 1000).alias(name))
+        return stored(estimates.join(found, "pool"), "estimates")
 
     for _ in range(STEPS):
-        tightest = moments(with_distance(rows, estimates), quantiles(SUPPORT))
-        estimates = {name: Estimate(*m) for name, m in tightest.items()}
-    for name, median in quantiles(0.5).items():
-        estimates[name].scale = max(median, 1.0)
-    return estimates
+        tightest = with_distance(rows, quantiles(SUPPORT, "limit")).filter("distance <= limit")
+        estimates = stored(moments(tightest), "estimates")
+    return quantiles(0.5, "median").select("pool", "centre", "inverse", F.greatest("median", F.lit(1.0)).alias("scale"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -163,21 +152,21 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, distance, row_key``.  ``base_failed``:
     under ``MIN_WORDS`` words, or more than half of them repeated.  ``distance``
-    is the squared distance in units of the group's median; it is null where a
+    is the squared distance in units of the pool's median; it is null where a
     fixed limit fails, as such texts take no part in the estimates.  Null texts
     have no words; null languages and sources are groups like others.  Repeated
     rows are judged alike; an empty table gives an empty result.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = stored(with_stats(docs).withColumn("base_failed", failed)
+                   .withColumn("language", F.to_json(F.struct("lang")))
                    .withColumn("group", F.to_json(F.struct("lang", "source"))), "quality")
     passed = stats.filter(~F.col("base_failed"))
-    sizes = passed.groupBy("group").count()
-    least = max(MIN_GROUP_ROWS, int(passed.count() * MIN_GROUP_SHARE))
-    own = [r["group"] for r in sizes.filter(F.col("count") >= least).select("group").collect()]
-    grouped = F.when(F.col("group").isin(own), F.col("group")).otherwise(F.lit("other"))
-    rows = passed.withColumn("group", grouped)
-    judged = with_distance(rows, estimate_groups(rows)).withColumn("kept", F.col("distance") <= MAX_DISTANCE)
+    sizes = stored(passed.groupBy("group", "language").count(), "sizes")
+    rows = stored(passed.join(stored(pools(sizes), "pools"), "group"), "pooled")
+    judged = (with_distance(rows, estimate_pools(rows.select("pool", "features")))
+              .withColumn("distance", F.col("distance") / F.col("scale"))
+              .withColumn("kept", F.col("distance") <= MAX_DISTANCE).drop("pool", "scale"))
     rejected = (stats.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
                 .withColumn("kept", F.lit(False)))
     return judged.unionByName(rejected).select(

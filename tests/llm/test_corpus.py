@@ -162,6 +162,21 @@ def test_quality(spark, docs, empty):
     assert quality.text_stats("a b c\na b c\n\nx|y")[:5] == (7, 9, 1, 1, 6)
 
 
+def test_quality_judges_small_sources_by_language(spark):
+    """Made-up texts: a language in capitals, whose sources are small, among many others."""
+    rows = [(i, prose(i), "aa", f"s{i % 10}") for i in range(900)]
+    rows += [(i, prose(i).upper(), "bb", f"s{i % 2}") for i in range(900, 1020)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.judge_quality(table).filter("kept").collect()}
+    assert len([i for i in range(900, 1020) if i in kept]) > 110
+
+
+def test_quality_pools_do_not_depend_on_the_corpus_size(spark):
+    sizes = [("a1", "a", 10 ** 9), ("a2", "a", 2000), ("a3", "a", 5), ("b1", "b", 60), ("b2", "b", 60), ("c1", "c", 5)]
+    found = quality.pools(spark.createDataFrame(sizes, "group string, language string, count long")).collect()
+    assert dict(found) == {"a1": "a1", "a2": "a2", "a3": "a1", "b1": "all b", "b2": "all b", "c1": "other"}
+
+
 def test_exact_copies(docs):
     norm = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for _, t in TEXTS]
     want = Counter()
