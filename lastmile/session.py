@@ -13,8 +13,11 @@ import os
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import lastmile
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 DEFAULT_CONF = {
@@ -84,6 +87,15 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def send_package_code() -> None:
+    """Send the package code that a task calls along with the task itself.
+
+    Functions of this package are then pickled by value, so executors need only
+    the libraries they use and no installed copy of the package.
+    """
+    cloudpickle.register_pickle_by_value(lastmile)
+
+
 def session_param(spark: SparkSession, key: str, default: str | None = None) -> str | None:
     """Read a ``lastmile.*`` job parameter from the session configuration."""
     return spark.conf.get(f"lastmile.{key}", default)
