@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.llm import copies, language_model, mixing, near_copies, pieces, quality, repeats, secrets, toxicity
+from lastmile.llm import (byte_pairs, copies, fill_middle, language_model, mixing, near_copies, pieces, quality, repeats,
+                          resampling, secrets, toxicity)
 from lastmile.llm.common import read
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -80,3 +82,28 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle form of each document: its parts' lengths, and digests of the new and the restored text."""
+    texts = fill_middle.fill_in_middle(read(spark, root, "documents"))
+    prefix, middle = fill_middle.part_lengths(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", prefix.alias("prefix_chars"), middle.alias("middle_chars"),
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents a draw of one in twenty takes to resemble the benchmark texts, with every document's score."""
+    return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def byte_pair_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level BPE ids of each document and the text decoded from them, as digests.
+
+    The ranks lie in the folder ``TOKENIZER_DIR``.
+    """
+    vocabulary = byte_pairs.BytePairs.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    texts = byte_pairs.decode_documents(byte_pairs.encode_documents(read(spark, root, "documents"), vocabulary), vocabulary)
+    return texts.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
