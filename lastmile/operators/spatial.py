@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile import constants as K
 from lastmile.functions.geo import (
-    MEAN_EARTH_RADIUS_M, geodesic_m, grid_key, planar_m, snap_index, utm_from_parts,
+    MEAN_EARTH_RADIUS_M, geodesic_m, grid_key, haversine_m, planar_m, snap_index, utm_from_parts,
     utm_parts, utm_xy_const, wkt_circle)
 from lastmile.functions.parse import normalised_district
 from lastmile.session import shared_dir
@@ -24,6 +24,9 @@ from lastmile.session import shared_dir
 # widen pre-filter boxes, never to measure).
 _MIN_M_PER_DEG_LAT = 110_500.0
 
+# Grid that zones are listed in: cells of about two kilometres.
+ZONE_CELL_DEG = 0.02
+
 
 def with_utm(df: DataFrame, lat: str = "lat", lon: str = "lon", x: str = "x", y: str = "y",
              zone: int = K.UTM_ZONE) -> DataFrame:
@@ -105,6 +108,36 @@ def assign_depot(df: DataFrame, zones: DataFrame, district_col: str = "district"
     return out.withColumn("depot_id", F.coalesce(F.col("_zdepot"), F.lit(default_depot))).drop("_zkey", "_zdepot")
 
 
+def assign_zone(orders: DataFrame, zones: DataFrame, default_depot: str = K.CENTRAL_DEPOT_ID,
+                cell_deg: float = ZONE_CELL_DEG) -> DataFrame:
+    """The zone and depot that each order's position belongs to, whatever district was typed.
+
+    Zones are boxes, bounds included, and may overlap.  Every zone is listed in the grid cells that it
+    touches, so an order meets only the zones of its own cell, inside its own row.  Of the zones
+    that contain the order, the typed one wins (spaces around it and case ignored), then the one with the nearest
+    centre, then the smaller name.  Orders outside every zone, or without a position, have a
+    null zone and go to ``default_depot``.
+    """
+    def cell(degrees: Column) -> Column:
+        return F.floor(degrees / cell_deg)
+
+    covered = (zones.withColumn("cx", F.explode(F.sequence(cell(F.col("lon_min")), cell(F.col("lon_max")))))
+               .withColumn("cy", F.explode(F.sequence(cell(F.col("lat_min")), cell(F.col("lat_max")))))
+               .groupBy("cx", "cy").agg(F.collect_list(F.struct(*zones.columns)).alias("zones")))
+    met = orders.select("run_date", "order_id", "lat", "lon", normalised_district(F.col("district")).alias("typed"),
+                        cell(F.col("lon")).alias("cx"), cell(F.col("lat")).alias("cy")).join(covered, ["cx", "cy"], "left")
+    holding = F.filter("zones", lambda z: F.col("lat").between(z["lat_min"], z["lat_max"]) & F.col("lon").between(z["lon_min"], z["lon_max"]))
+    met = met.withColumn("holding", F.coalesce(holding, F.array().cast(covered.schema["zones"].dataType)))
+    ranked = F.transform("holding", lambda z: F.struct(
+        (~normalised_district(z["district"]).eqNullSafe(F.col("typed"))).alias("other"),
+        haversine_m(F.col("lat"), F.col("lon"), (z["lat_min"] + z["lat_max"]) / 2, (z["lon_min"] + z["lon_max"]) / 2).alias("metres"),
+        z["district"].alias("zone"), z["depot_id"].alias("depot_id")))
+    best = met.withColumn("best", F.array_min(ranked))
+    return best.select("run_date", "order_id", F.size("holding").alias("n_zones"), "best.zone",
+                       F.coalesce("best.depot_id", F.lit(default_depot)).alias("depot_id"),
+                       F.coalesce(~F.col("best.other"), F.lit(False)).alias("typed_ok"))
+
+
 # ------------------------------------------------------------------ k nearest neighbours
 
 # Replicated site tables up to this many rows are broadcast; larger ones shuffle.
@@ -141,12 +174,13 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
     sts = sites.select(F.col(site_id).alias("_sid"), F.col("lat").alias("_slat"), F.col("lon").alias("_slon"))
     same_spot = Window.partitionBy("_slat", "_slon").orderBy("_sid")
     sts = sts.withColumn("_rk", F.row_number().over(same_spot)).where(F.col("_rk") <= k).drop("_rk")
+    sid_type = sts.schema["_sid"].dataType.simpleString()
     # Sites feed every round; materialise them once (points feed only the first).
     sts = sts.checkpoint()
     stats = sts.agg(F.count(F.lit(1)).alias("n"), F.min("_slat").alias("lat0"), F.max("_slat").alias("lat1"),
                     F.min("_slon").alias("lon0"), F.max("_slon").alias("lon1")).first()
     if not stats or stats["n"] == 0:
-        empty = ("_pid string, rank int, _sid string, sphere_m double, "
+        empty = (f"_pid {pts.schema['_pid'].dataType.simpleString()}, rank int, _sid {sid_type}, sphere_m double, "
                  "_plat double, _plon double, _slat double, _slon double")
         return _rename_knn(spark.createDataFrame([], empty), point_id, site_id)
     n = stats["n"]
@@ -168,8 +202,8 @@ def k_nearest(points: DataFrame, sites: DataFrame, k: int, point_id: str, site_i
     sts = sts.select("_sid", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
     px, py, pz = _unit_vector(F.col("_plat"), F.col("_plon"))
     open_pts = pts.select("_pid", "_plat", "_plon", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
-    site = "struct<_sid:string,_slat:double,_slon:double,_sx:double,_sy:double,_sz:double>"
-    candidate = "struct<chord2:double,_sid:string,_slat:double,_slon:double>"
+    site = f"struct<_sid:{sid_type},_slat:double,_slon:double,_sx:double,_sy:double,_sz:double>"
+    candidate = f"struct<chord2:double,_sid:{sid_type},_slat:double,_slon:double>"
     offsets = F.sequence(F.lit(-1), F.lit(1))
     settled = []
     size = cell_deg

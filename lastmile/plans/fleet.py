@@ -9,6 +9,7 @@ from lastmile import constants as K
 from lastmile.functions.parse import load_units, window_minutes
 from lastmile.operators import couriers as C
 from lastmile.operators import orders as O
+from lastmile.operators import rebalancing as RB
 from lastmile.operators import reports as REP
 from lastmile.operators import spatial as SP
 from lastmile.plans import inputs as IN
@@ -54,6 +55,11 @@ def depot_capacity_vs_demand(spark: SparkSession, root: str) -> DataFrame:
     return REP.depot_capacity_vs_demand(IN.clean(spark, root), IN.couriers(spark, root), IN.zones(spark, root))
 
 
+def depot_fleet_rebalancing(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: how much courier capacity depots with some to spare should lend to depots that are short."""
+    return RB.rebalance(depot_capacity_vs_demand(spark, root), IN.van_hires(spark, root), IN.depots(spark, root))
+
+
 def routing_input_check(spark: SparkSession, root: str) -> DataFrame:
     """Per date and depot: whether routing has orders and couriers."""
     return REP.routing_input_check(IN.clean(spark, root), IN.couriers(spark, root), IN.zones(spark, root))

@@ -37,6 +37,14 @@ def attempts(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "delivery_attempts")
 
 
+def van_hires(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "van_hires")
+
+
+def street_ways(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "street_ways")
+
+
 def depots(spark: SparkSession, root: str) -> DataFrame:
     return tables.depots(spark, root)
 

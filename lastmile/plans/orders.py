@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.geo import wkt_point, wkt_point_coords
 from lastmile.functions.text import pseudonym
+from lastmile.operators import clusters as CL
 from lastmile.operators import orders as O
 from lastmile.operators import quality as Q
 from lastmile.operators import reports as REP
@@ -138,3 +139,13 @@ def nearest_available_drivers(spark: SparkSession, root: str) -> DataFrame:
     """For every warehouse order, the five nearest available warehouse drivers."""
     drivers = IN.drivers(spark, root).where(F.col("status") == "available")
     return SP.nearest_drivers(IN.warehouse_orders(spark, root), drivers)
+
+
+def assign_service_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The service zone and depot of each clean order by its position, and whether the typed district agrees."""
+    return SP.assign_zone(IN.clean(spark, root), IN.zones(spark, root))
+
+
+def delivery_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Dense delivery areas of each date, from order positions alone."""
+    return CL.delivery_clusters(IN.clean(spark, root))

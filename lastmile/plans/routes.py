@@ -11,6 +11,7 @@ from lastmile.functions.parse import capacity_units
 from lastmile.operators import couriers as C
 from lastmile.operators import reports as REP
 from lastmile.operators import routes as R
+from lastmile.operators import streets as ST
 from lastmile.operators.common import pairwise
 from lastmile.plans import inputs as IN
 from lastmile.session import session_param
@@ -60,6 +61,11 @@ def route_legs(spark: SparkSession, root: str) -> DataFrame:
         "run_date", "driver_id", "leg_no", "from_id", "to_id", "leg_m", "cum_m")
 
 
+def road_route_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Every leg of every current route, measured along drivable streets."""
+    return ST.road_legs(IN.current_plans(spark, root), IN.depots(spark, root), IN.street_ways(spark, root))
+
+
 def _enriched(spark: SparkSession, root: str, with_replans: bool = False) -> DataFrame:
     return R.enriched_routes(IN.route_plans(spark, root), IN.clean(spark, root), IN.depots(spark, root),
                              with_replans=with_replans)

@@ -44,6 +44,10 @@ ZONES = _struct(
     ("district", S), ("depot_id", S), ("lat_min", D), ("lat_max", D),
     ("lon_min", D), ("lon_max", D))
 
+VAN_HIRES = _struct(("hire_id", S), ("depot_id", S), ("run_date", DT), ("capacity_kg", D))
+STREET_NODE = _struct(("node_id", L), ("lat", D), ("lon", D))
+STREET_WAYS = _struct(("way_id", S), ("nodes", T.ArrayType(STREET_NODE, True)), ("road_type", S), ("oneway", S))
+
 TABLES = {
     "parcels": PARCELS,
     "couriers": COURIERS,
@@ -52,6 +56,8 @@ TABLES = {
     "delivery_attempts": DELIVERY_ATTEMPTS,
     "depots": DEPOTS,
     "zones": ZONES,
+    "van_hires": VAN_HIRES,
+    "street_ways": STREET_WAYS,
 }
 
 # Silver orders: landed columns with a parsed creation time.
