@@ -12,7 +12,9 @@ from lastmile.operators import orders as O
 from lastmile.operators import rebalancing as RB
 from lastmile.operators import reports as REP
 from lastmile.operators import spatial as SP
+from lastmile.operators import travel_time as TT
 from lastmile.plans import inputs as IN
+from lastmile.session import new_run_dir
 
 
 def upsert_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +62,15 @@ def depot_fleet_rebalancing(spark: SparkSession, root: str) -> DataFrame:
     return RB.rebalance(depot_capacity_vs_demand(spark, root), IN.van_hires(spark, root), IN.depots(spark, root))
 
 
+def travel_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes to the next stop in the latest week, as a stored model of the weeks before predicts them."""
+    legs = TT.driven_legs(IN.attempts(spark, root))
+    earlier, latest = TT.split_latest(legs, IN.attempts(spark, root))
+    path = new_run_dir(spark, "travel_time_model")
+    TT.train(earlier).save(path)
+    return TT.predict(latest, TT.load(path))
+
+
 def routing_input_check(spark: SparkSession, root: str) -> DataFrame:
     """Per date and depot: whether routing has orders and couriers."""
     return REP.routing_input_check(IN.clean(spark, root), IN.couriers(spark, root), IN.zones(spark, root))

@@ -48,6 +48,10 @@ class DatedTable:
         log = self.spark.createDataFrame([(d, number, write, df.schema.json()) for d in dates], LOG)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
+    def dates(self) -> set[dt.date]:
+        """The run dates that have been written."""
+        return {w.run_date for w in self._writes()}
+
     def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The current rows, of all run dates or of ``dates``; only their files are read."""
         writes = self._writes()

@@ -70,3 +70,8 @@ SILVER_ORDERS = _struct(
 DRIVERS = _struct(
     ("driver_id", S), ("lat", D), ("lon", D), ("home_district", S), ("capacity_kg", D),
     ("status", S), ("last_updated_at", TS))
+
+# Live status of an order, one row for each micro-batch that changed it.
+DELIVERY_STATUS = _struct(
+    ("order_id", S), ("status", S), ("n_attempts", L), ("first_attempt_at", TS), ("last_attempt_at", TS),
+    ("delivered_at", TS), ("batch", L))
