@@ -45,10 +45,16 @@ def validate_road_extracts(spark: SparkSession, root: str) -> DataFrame:
     return Q.validate_road_extracts(IN.extracts(spark, root))
 
 
-def bronze_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per run date: landed road elements and order records against the landing gate."""
+def bronze_gate(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+    """Per run date: landed road elements and order records against the landing gate.
+
+    With ``enforce``, dates that do not pass raise ``GateFailed``, which names each of them.
+    """
     expected = int(session_param(spark, "expected_orders", "500"))
-    return Q.bronze_gate(IN.extracts(spark, root), IN.parcels(spark, root), expected_orders=expected)
+    gate = Q.bronze_gate(IN.extracts(spark, root), IN.parcels(spark, root), expected_orders=expected)
+    if enforce:
+        Q.require_passed(gate, "landing gate")
+    return gate
 
 
 def coordinate_quality_gate(spark: SparkSession, root: str) -> DataFrame:

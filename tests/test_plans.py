@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from lastmile.operators.quality import GateFailed
 from lastmile.plans import fleet, orders, pipeline, roads, routes, routing, warehouse
 
 QUERIES = {
@@ -81,3 +82,11 @@ def test_date_filter_reaches_the_scan(spark, sf0001):
 def test_reference_tables_are_broadcast(spark, sf0001):
     plan = physical(fleet.routing_input_check(spark, sf0001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_bronze_gate_names_every_date_that_fails(spark, odd):
+    failed = [str(r.run_date) for r in orders.bronze_gate(spark, odd).where("not passed").collect()]
+    assert failed
+    with pytest.raises(GateFailed) as error:
+        orders.bronze_gate(spark, odd, enforce=True)
+    assert all(date in str(error.value) for date in failed)

@@ -198,3 +198,76 @@ def test_sectors_serve_as_many_orders_as_one_group(spark, plan):
                                   "run_date date, depot_id string, driver_id string, cap_units long")
     served = {most: plan(orders, fleet, max_orders=most).where(F.col("driver_id").isNotNull()).count() for most in (150, 1000)}
     assert served[150] >= 0.99 * served[1000] > 0
+
+
+# ------------------------------------------------------------------ local search
+
+def made_up_group(seed: int, n: int, vehicles: int):
+    rng = np.random.default_rng(seed)
+    minutes = solver.travel_minutes(solver.distance_matrix(30 + rng.normal(0, .03, n + 1), 31.2 + rng.normal(0, .03, n + 1)))
+    ws = np.concatenate([[0], rng.choice([540, 600, 720], n)])
+    we = np.concatenate([[1440], ws[1:] + rng.choice([60, 240, 480], n)])
+    return minutes, np.concatenate([[0], rng.integers(-10, 80, n)]), ws, we, np.full(vehicles, 300)
+
+
+def trip_minutes(route, minutes, ws, we) -> int | None:
+    """Total arc minutes of a trip, or None when no start and waits of up to 30 minutes meet every window."""
+    reachable, total = set(range(1441)), 0
+    for a, b in zip([0, *route], [*route, 0]):
+        arc = int(minutes[a, b])
+        reachable = {t + arc + wait for t in reachable for wait in range(31)} & set(range(int(ws[b]), int(we[b]) + 1))
+        total += arc
+    return total if reachable else None
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_no_reversal_and_no_moved_stop_improves_an_order(seed):
+    minutes, _, ws, we, _ = made_up_group(seed, 2 + seed % 6, 1)
+    order, before, after = solver.improve_order(minutes, ws, we)
+    order = order.tolist()
+
+    def worth(route):
+        found = trip_minutes(route, minutes, ws, we)
+        return found is None, sum(int(minutes[a, b]) for a, b in zip([0, *route], [*route, 0]))
+
+    n = len(order)
+    assert sorted(order) == list(range(1, n + 1)) and worth(order)[1] == after
+    assert worth(order) <= worth(list(range(1, n + 1))) and worth(list(range(1, n + 1)))[1] == before
+    for i in range(n):
+        for j in range(n):
+            rest = order[:i] + order[i + 1:]
+            assert worth(rest[:j] + [order[i]] + rest[j:]) >= worth(order)
+            assert worth(order[:i] + order[i:j + 1][::-1] + order[max(i, j + 1):]) >= worth(order)
+
+
+def test_resequenced_routes_keep_their_stops(spark, odd):
+    from lastmile.plans import routes, routing
+    rows = routing.resequence_routes(spark, odd).toPandas()
+    stops = routes.route_stop_listing(spark, odd).toPandas()
+    assert len(rows) == len(stops)
+    for _, own in rows.groupby(["run_date", "driver_id"]):
+        assert sorted(own["old_position"]) == sorted(own["new_position"]) == list(range(1, len(own) + 1))
+        if own["old_minutes"].isna().any():
+            assert (own["old_position"] == own["new_position"]).all()
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_exchange_serves_no_fewer_orders_and_saves_minutes(seed, monkeypatch):
+    group = made_up_group(seed, 40, 5)
+    minutes, units, ws, we, capacity = group
+    found = []
+
+    def watch(m, units, ws, we, capacity, routes):
+        found.append([list(route) for route in routes])
+        exchange(m, units, ws, we, capacity, routes)
+
+    exchange = solver.exchange_orders
+    monkeypatch.setattr(solver, "exchange_orders", watch)
+    monkeypatch.setattr(solver, "travel_minutes", lambda d: d)
+    better = solver.plan_constrained(minutes, units, ws, we, capacity)
+    first = {node for route in found[0] for node in route}
+    served = [node for route in better for node in route]
+    assert first <= set(served) and len(served) == len(set(served))
+    assert all(units[route].sum() <= 300 and trip_minutes(route, minutes, ws, we) is not None for route in better if route)
+    totals = [sum(trip_minutes(route, minutes, ws, we) for route in plan if route) for plan in (found[0], better)]
+    assert len(served) > len(first) or totals[1] < totals[0]
