@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastmile.session import shared_dir
+
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
                  largest: bool = False) -> DataFrame:
@@ -40,3 +42,20 @@ def pairwise(arr: Column, fn) -> Column:
     n = F.size(arr)
     return F.zip_with(F.slice(arr, 1, F.greatest(n - 1, F.lit(0))),
                       F.slice(arr, F.least(F.lit(2), F.greatest(n, F.lit(1))), F.greatest(n - 1, F.lit(0))), fn)
+
+
+def numbered(df: DataFrame, groups: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0, in the given order, however large a group is.
+
+    Rows are sorted in ranges over all tasks.  A group may lie in several ranges, so each range counts its
+    rows of each group, and only these counts are added up.  ``order_by`` must not leave ties, and
+    ``groups`` must not be null.
+    """
+    shared_dir(df.sparkSession)
+    # Ranges are cut by a sample of the rows, so these are fixed first.
+    ranged = (df.checkpoint().repartitionByRange(*groups, *order_by).sortWithinPartitions(*groups, *order_by)
+              .withColumn("_row", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_row", 33)).checkpoint())
+    sizes = ranged.groupBy("_range", *groups).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return ranged.join(sizes, ["_range", *groups]).withColumn(name, F.col("_row") - F.col("_first") + F.col("_before")).select(*df.columns, name)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from lastmile.functions.geo import wkt_point, wkt_point_coords
 from lastmile.functions.text import pseudonym
 from lastmile.operators import clusters as CL
+from lastmile.operators import order_files as OF
 from lastmile.operators import orders as O
 from lastmile.operators import quality as Q
 from lastmile.operators import reports as REP
+from lastmile.operators import sketches as SK
 from lastmile.operators import spatial as SP
 from lastmile.plans import inputs as IN
-from lastmile.session import session_param
+from lastmile.session import new_run_dir, session_param
+from lastmile.sources.dated import DatedTable
 
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -155,3 +158,17 @@ def assign_service_zones(spark: SparkSession, root: str) -> DataFrame:
 def delivery_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Dense delivery areas of each date, from order positions alone."""
     return CL.delivery_clusters(IN.clean(spark, root))
+
+
+def approx_period_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct orders per district over the last 7 and 28 days, from stored daily summaries."""
+    table = DatedTable(spark, new_run_dir(spark, "order_sketches"))
+    SK.store_sketches(table, IN.parcels(spark, root))
+    return SK.period_orders(table)
+
+
+def cluster_order_files(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse orders stored in files that each cover a small area, with the file of each."""
+    path = new_run_dir(spark, "order_files")
+    OF.write_order_files(IN.warehouse_orders(spark, root), path, int(session_param(spark, "max_file_rows", str(OF.MAX_ROWS))))
+    return OF.read_order_files(spark, path).select("order_id", "run_date", "lat", "lon", "file_id")
