@@ -25,11 +25,12 @@ BLOCK_WORDS = 200_000       # words of texts that are looked up together
 QUERY_WORDS = 20_000        # new words in one query
 KNOWN_WORDS = 400_000       # words whose ids a task remembers; beyond that it starts afresh
 BLOCK_TOKENS = 500_000      # tokens decoded in one query
+FEW_PAIRS = 30              # a word with more pairs left merges all equal ones in one step
 STEPS = 50                  # merges of a word in one query; a longer word goes on in the next one
 
-# One step per round: of each word, the pairs with the lowest rank.  Equal pairs of a word merge
-# together, of overlapping ones every other from the left, as one by one would give.  Only where the new
-# token can itself be part of a merge of lower rank (``alone``), the leftmost pair merges by itself.
+# One step per round: of each word, the leftmost pair with the lowest rank.  In long words the pairs equal
+# to it merge with it, of overlapping ones every other from the left, as one by one would give.  Only where the
+# new token can itself be part of a merge of lower rank (``alone``), the leftmost pair merges by itself.
 MERGE = """
 WITH RECURSIVE state(step, word, place, next, token) AS (
     SELECT 0, word, place, next, token FROM letters
@@ -38,13 +39,18 @@ WITH RECURSIVE state(step, word, place, next, token) AS (
         SELECT a.step, a.word, a.place, a.next, b.next AS after, merged, alone
         FROM state a JOIN state b ON a.next = b.place JOIN merges ON a.token = first AND b.token = second
         WHERE a.step < $steps),
-    best AS MATERIALIZED (SELECT word, min(merged) AS merged, max(step) + 1 AS step FROM pairs GROUP BY word),
+    best AS MATERIALIZED (
+        SELECT word, min((merged::BIGINT << 32) + place) AS leftmost, max(step) + 1 AS step, count(*) > $few AS many
+        FROM pairs GROUP BY word),
     numbered AS (
-        SELECT *, row_number() OVER own AS n, lag(next) OVER own IS DISTINCT FROM place AS starts
-        FROM pairs SEMI JOIN best USING (word, merged) WINDOW own AS (PARTITION BY word ORDER BY place)),
+        SELECT pairs.*, row_number() OVER own AS n, lag(next) OVER own IS DISTINCT FROM place AS starts
+        FROM pairs JOIN best USING (word) WHERE many AND merged = leftmost >> 32
+        WINDOW own AS (PARTITION BY word ORDER BY place)),
     chosen AS MATERIALIZED (
+        SELECT place, next, after, merged FROM pairs JOIN best ON place = leftmost & 4294967295
+        UNION ALL
         SELECT place, next, after, merged FROM numbered WHERE n = 1 OR NOT alone
-        QUALIFY (n - max(CASE WHEN starts THEN n END) OVER (PARTITION BY word ORDER BY place)) % 2 = 0)
+        QUALIFY n > 1 AND (n - max(CASE WHEN starts THEN n END) OVER (PARTITION BY word ORDER BY place)) % 2 = 0)
     SELECT best.step, word, a.place, coalesce(left_one.after, a.next), coalesce(left_one.merged, a.token)
     FROM state a JOIN best USING (word) LEFT JOIN chosen left_one ON a.place = left_one.place
     ANTI JOIN chosen right_one ON a.place = right_one.next)
@@ -128,18 +134,21 @@ class Encoder:
     def _merge(self, words: list[str]) -> None:
         """Learn the ids of new words."""
         encoded = [w.encode("utf-8") for w in words]
-        ends = np.cumsum([len(w) for w in encoded])
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
         letters = self.letters[np.frombuffer(b"".join(encoded), np.uint8)]
-        following = np.arange(1, len(letters) + 1)
-        following[ends - 1] = -1
-        rows = pa.table({"word": np.searchsorted(ends, np.arange(len(letters)), "right"), "place": np.arange(len(letters)),
-                         "next": following, "token": letters})
+        place = np.arange(len(letters), dtype=np.int32)
+        following = place + np.int32(1)
+        following[np.cumsum(sizes) - 1] = -1
+        rows = pa.table({"word": np.repeat(np.arange(len(words), dtype=np.int32), sizes), "place": place, "next": following,
+                         "token": letters})
         while len(rows):
             self.db.register("letters", rows)
-            merged = self.db.execute(MERGE, {"steps": STEPS}).fetchnumpy()
+            merged = self.db.execute(MERGE, {"steps": STEPS, "few": FEW_PAIRS}).fetchnumpy()
             done = merged["step"] < STEPS
             ids = merged["token"][done].astype("<u4").tobytes()
-            whose, starts = np.unique(merged["word"][done], return_index=True)
+            whose = merged["word"][done]
+            starts = np.flatnonzero(np.diff(whose, prepend=-1))     # rows are in order of place, so words are together
+            whose = whose[starts]
             for word, a, b in zip(whose.tolist(), starts.tolist(), [*starts[1:].tolist(), None]):
                 self.known[words[word]] = ids[4 * a:b and 4 * b]
             rows = pa.table({name: merged[name][~done] for name in ("word", "place", "next", "token")})
