@@ -142,12 +142,18 @@ def test_load_warehouse_is_idempotent(spark, sf0001):
     assert sum(r.routes_loaded + r.routes_rejected for r in first) == IN.current_plans(spark, sf0001).count()
 
 
-def test_dashboard_sql_matches_driver_report(spark, sf001):
-    report = PW.parameterised_report_sql(spark, sf001)
+def test_report_of_overloaded_districts(spark, sf001):
+    report = {r.district: r for r in PW.parameterised_report_sql(spark, sf001).collect()}
+    orders, drivers = spark.table("warehouse_orders").toPandas(), spark.table("warehouse_drivers").toPandas()
+    of_day = orders[orders["run_date"] == orders["run_date"].max()]
+    weight = of_day["weight_kg"].fillna(5.0).groupby(of_day["district"].str.strip(" ").str.lower()).agg(["size", "sum"])
+    carried = drivers["capacity_kg"].fillna(0).groupby(drivers["home_district"].str.strip(" ").str.lower()).agg(["size", "sum"])
+    excess = weight["sum"] - carried["sum"].reindex(weight.index).fillna(0)
+    assert set(report) == set(excess.index[excess > 0]) and report
+    for district, row in report.items():
+        assert row.orders == weight["size"][district] and abs(row.excess_kg - excess[district]) < 1e-6
+        assert row.couriers == carried["size"].get(district, 0)
     latest = spark.table("warehouse_routes").agg(F.max("run_date")).first()[0]
-    from lastmile.plans import fleet
-    expected = fleet.driver_report(spark, sf001).where(F.col("run_date") == latest).drop("run_date")
-    same_rows(report, expected.select(*report.columns))
     own = PW.run_report(spark, "SELECT count(*) AS n FROM warehouse_routes WHERE run_date = :day", day=latest)
     assert own.first().n == spark.table("warehouse_routes").where(F.col("run_date") == latest).count() > 0
 
