@@ -271,3 +271,13 @@ def test_exchange_serves_no_fewer_orders_and_saves_minutes(seed, monkeypatch):
     assert all(units[route].sum() <= 300 and trip_minutes(route, minutes, ws, we) is not None for route in better if route)
     totals = [sum(trip_minutes(route, minutes, ws, we) for route in plan if route) for plan in (found[0], better)]
     assert len(served) > len(first) or totals[1] < totals[0]
+
+
+def test_trips_of_one_length_are_searched_together(monkeypatch):
+    groups = [made_up_group(seed, 9, 1) for seed in range(30)]
+    alone = [solver.improve_order(minutes, ws, we) for minutes, _, ws, we, _ in groups]
+    calls, judge = [], solver.judge_orders
+    monkeypatch.setattr(solver, "judge_orders", lambda *a: calls.append(1) or judge(*a))
+    orders, before, after = solver.improve_orders(*[np.stack([group[k] for group in groups]) for k in (0, 2, 3)])
+    assert [(o.tolist(), b, a) for o, b, a in zip(orders, before, after)] == [(o.tolist(), b, a) for o, b, a in alone]
+    assert len(calls) < len(groups)
