@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -281,3 +282,18 @@ def test_trips_of_one_length_are_searched_together(monkeypatch):
     orders, before, after = solver.improve_orders(*[np.stack([group[k] for group in groups]) for k in (0, 2, 3)])
     assert [(o.tolist(), b, a) for o, b, a in zip(orders, before, after)] == [(o.tolist(), b, a) for o, b, a in alone]
     assert len(calls) < len(groups)
+
+
+def test_routes_of_one_batch_are_resequenced_together(monkeypatch):
+    groups = [made_up_group(seed, 4 + seed % 3, 1) for seed in range(30)]
+    rng = np.random.default_rng(5)
+    lat, lon = ([centre + rng.normal(0, .03, len(group[2])) for group in groups] for centre in (30, 31.2))
+    lat[7][2] = np.nan
+    batch = [pd.Series(x) for x in (lat, lon, [g[2] for g in groups], [g[3] for g in groups])]
+    alone = pd.concat([RT._better_order(*[x.iloc[[k]] for x in batch]) for k in range(30)], ignore_index=True)
+    calls, judge = [], solver.judge_orders
+    monkeypatch.setattr(solver, "judge_orders", lambda *a: calls.append(1) or judge(*a))
+    together = RT._better_order(*batch)
+    assert len(calls) < len(groups)
+    pd.testing.assert_frame_equal(together, alone)
+    assert together["places"][7].tolist() == list(range(1, len(lat[7]))) and together["old_minutes"].isna().tolist() == [k == 7 for k in range(30)]
