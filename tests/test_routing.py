@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -297,3 +298,13 @@ def test_routes_of_one_batch_are_resequenced_together(monkeypatch):
     assert len(calls) < len(groups)
     pd.testing.assert_frame_equal(together, alone)
     assert together["places"][7].tolist() == list(range(1, len(lat[7]))) and together["old_minutes"].isna().tolist() == [k == 7 for k in range(30)]
+
+
+def test_distances_need_little_more_memory_than_their_table():
+    rng = np.random.default_rng(6)
+    lat, lon = rng.uniform(29.95, 30.15, 1200), rng.uniform(31.15, 31.40, 1200)
+    tracemalloc.start()
+    d = solver.distance_matrix(lat, lon)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * d.nbytes and (d == d.T).all()
