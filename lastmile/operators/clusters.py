@@ -7,8 +7,9 @@ That keeps the work linear in the orders, however crowded a cell is:
 * A cell with enough orders has core orders only.  Just the few orders of the other,
   sparse cells are compared one by one with the orders around them.
 * Core orders of a cell are one cluster, so clusters are joined between cells.  Two
-  crowded cells are compared through a few orders of each first, and only where those
-  are not near each other through a search that rules out whole boxes of orders.
+  crowded cells are compared through a few orders of each first.  Only where those are not
+  near each other, and no chain of other cells joins the two, does a search that rules out
+  whole boxes of orders decide.
 
 The number of cells of a date depends on the service area, not on the orders, so the cells of
 a date are united in one task.
@@ -90,8 +91,14 @@ def _around(df: DataFrame, reach: int) -> DataFrame:
         "cx2", F.col("cx") + F.col("dx")).withColumn("cy2", F.col("cy") + F.col("dy"))
 
 
-def _crowded_links(spots: DataFrame, dense: DataFrame, radius: int, reach: int, height: float, width: float) -> DataFrame:
-    """Pairs of crowded cells that hold orders near each other."""
+def _unite(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """The cluster of each cell, as ``united`` names it, for every date."""
+    return cells.groupBy("run_date").cogroup(links.toDF("date", "x", "y", "x2", "y2").groupBy("date")).applyInPandas(
+        united, "run_date date, cx long, cy long, cluster_id string").checkpoint()
+
+
+def _crowded_pairs(spots: DataFrame, dense: DataFrame, radius: int, reach: int, height: float, width: float) -> DataFrame:
+    """Pairs of crowded cells that may hold orders near each other; ``met`` if a few orders of each show it."""
     part = [F.floor(F.col("lat") / (height / SAMPLES)), F.floor(F.col("lon") / (width / SAMPLES))]
     box = [F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lon").alias("west"), F.max("lon").alias("east")]
     samples = (spots.join(dense, CELL, "left_semi").groupBy(*CELL, *part).agg(F.min(F.struct("lat", "lon")).alias("p"), *box)
@@ -103,9 +110,19 @@ def _crowded_links(spots: DataFrame, dense: DataFrame, radius: int, reach: int,
     across = F.greatest(F.lit(0.0), F.col("west") - F.col("east2"), F.col("west2") - F.col("east"))
     apart = F.hypot(up, across * F.cos(F.radians(F.greatest("north", "north2")))) * METRES_PER_DEGREE * 0.999
     met = F.exists("points", lambda p: F.exists("points2", lambda q: floor_haversine_m(p["lat"], p["lon"], q["lat"], q["lon"]) <= radius))
-    pairs = (_around(samples, reach).where(later).join(other, ["run_date", "cx2", "cy2"]).where(apart <= radius + 1)
-             .select(*CELL, "cx2", "cy2", met.alias("met")).checkpoint())
-    unsure = pairs.where(~F.col("met")).drop("met")
+    return (_around(samples, reach).where(later).join(other, ["run_date", "cx2", "cy2"]).where(apart <= radius + 1)
+            .select(*CELL, "cx2", "cy2", met.alias("met")).checkpoint())
+
+
+def _apart(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The pairs of cells that are in different clusters."""
+    other = clusters.select("run_date", F.col("cx").alias("cx2"), F.col("cy").alias("cy2"), F.col("cluster_id").alias("cluster_id2"))
+    return pairs.join(clusters, CELL).join(other, ["run_date", "cx2", "cy2"]).where(
+        F.col("cluster_id") != F.col("cluster_id2")).select(*CELL, "cx2", "cy2")
+
+
+def _near_pairs(unsure: DataFrame, spots: DataFrame, radius: int) -> DataFrame:
+    """Those pairs of cells that hold orders near each other, judged by all their orders."""
     first = unsure.join(spots, CELL).withColumn("side", F.lit(0))
     second = unsure.join(spots.select("run_date", F.col("cx").alias("cx2"), F.col("cy").alias("cy2"), "lat", "lon"),
                          ["run_date", "cx2", "cy2"]).withColumn("side", F.lit(1))
@@ -115,9 +132,8 @@ def _crowded_links(spots: DataFrame, dense: DataFrame, radius: int, reach: int,
         return found[[*CELL, "cx2", "cy2"]].head(int(any_near(points[side == 0], points[side == 1], radius)))
 
     columns = [*CELL, "cx2", "cy2"]
-    compared = first.select(*columns, "lat", "lon", "side").unionByName(second.select(*columns, "lat", "lon", "side")).groupBy(
+    return first.select(*columns, "lat", "lon", "side").unionByName(second.select(*columns, "lat", "lon", "side")).groupBy(
         *columns).applyInPandas(compare, unsure.schema)
-    return pairs.where("met").drop("met").unionByName(compared)
 
 
 def delivery_clusters(orders: DataFrame, radius: int = 500, min_orders: int = 5, south: float = K.VALID_LAT_MIN,
@@ -160,10 +176,12 @@ def delivery_clusters(orders: DataFrame, radius: int = 500, min_orders: int = 5,
     touching = touching.join(sparse_core.select(*SPOT, "core"), SPOT, "left").checkpoint()
 
     sparse_cells = spots.join(sparse_core.select(*SPOT), SPOT, "left_semi").groupBy(*CELL).agg(F.min("first_id").alias("first_id"))
-    links = touching.where("core").select(*CELL, "cx2", "cy2").distinct().unionByName(
-        _crowded_links(spots, dense, radius, reach, height, width)).toDF("date", "x", "y", "x2", "y2")
-    clusters = dense.unionByName(sparse_cells).groupBy("run_date").cogroup(links.groupBy("date")).applyInPandas(
-        united, "run_date date, cx long, cy long, cluster_id string").checkpoint()
+    core_cells = dense.unionByName(sparse_cells).checkpoint()
+    pairs = _crowded_pairs(spots, dense, radius, reach, height, width)
+    links = touching.where("core").select(*CELL, "cx2", "cy2").distinct().unionByName(pairs.where("met").drop("met")).checkpoint()
+    # Cells that a chain joins already need no search: one more link would not change their cluster.
+    unsure = _apart(pairs.where(~F.col("met")).drop("met"), _unite(core_cells, links)).checkpoint()
+    clusters = _unite(core_cells, links.unionByName(_near_pairs(unsure, spots, radius)))
 
     # A border order takes the cluster of the cell that its nearest core order is in.
     border = touching.where(F.col("core").isNull()).groupBy(*SPOT).agg(F.min_by(F.struct("cx2", "cy2"), "nearest").alias("c")).select(
