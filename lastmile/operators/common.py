@@ -48,14 +48,14 @@ def numbered(df: DataFrame, groups: Sequence[str], order_by: Sequence[str], name
     """Number the rows of each group from 0, in the given order, however large a group is.
 
     Rows are sorted in ranges over all tasks.  A group may lie in several ranges, so each range counts its
-    rows of each group, and only these counts are added up.  ``order_by`` must not leave ties, and
-    ``groups`` must not be null.
+    rows of each group, and only these counts are added up and sent to all tasks.  There must not be
+    more than some 100,000 groups, nor null ones, and ``order_by`` must not leave ties.  ``df`` is read twice, first
+    to cut the ranges, so store it if it is costly.
     """
     shared_dir(df.sparkSession)
-    # Ranges are cut by a sample of the rows, so these are fixed first.
-    ranged = (df.checkpoint().repartitionByRange(*groups, *order_by).sortWithinPartitions(*groups, *order_by)
+    ranged = (df.repartitionByRange(*groups, *order_by).sortWithinPartitions(*groups, *order_by)
               .withColumn("_row", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_row", 33)).checkpoint())
     sizes = ranged.groupBy("_range", *groups).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return ranged.join(sizes, ["_range", *groups]).withColumn(name, F.col("_row") - F.col("_first") + F.col("_before")).select(*df.columns, name)
+    return ranged.join(F.broadcast(sizes), ["_range", *groups]).withColumn(name, F.col("_row") - F.col("_first") + F.col("_before")).select(*df.columns, name)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lastmile.operators.common import numbered
 from lastmile.operators.spatial import search_box, within_radius
+from lastmile.session import shared_dir
 
 MAX_ROWS = 5_000
 
@@ -23,6 +24,8 @@ def add_file_ids(orders: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
 
     Orders at one point may fill several files.  There are at most twice as many files as needed.
     """
+    shared_dir(orders.sparkSession)
+    orders = orders.checkpoint()            # counted, cut and numbered, but made only once
     files = math.ceil(orders.count() / max_rows)
     strips = math.isqrt(max(files - 1, 0)) + 1
     cuts = F.percentile_approx("lon", [i / strips for i in range(1, strips)] or [0.5], 100 * strips)

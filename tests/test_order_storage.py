@@ -71,3 +71,16 @@ def test_rows_are_numbered_within_groups_of_any_size(spark):
     for g in range(3):
         own = sorted((r.v, r.n) for r in rows if r.g == g)
         assert [n for _, n in own] == list(range(len(own)))
+
+
+def test_orders_are_made_once_for_their_files(spark, sf001):
+    orders = IN.warehouse_orders(spark, sf001)
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    order_files.write_order_files(orders.mapInPandas(count, orders.schema), new_run_dir(spark, "order_files"), max_rows=300)
+    assert made.value == orders.count() > 0
