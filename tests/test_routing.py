@@ -308,3 +308,27 @@ def test_distances_need_little_more_memory_than_their_table():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 1.5 * d.nbytes and (d == d.T).all()
+
+
+def test_added_minutes_of_a_change_are_those_of_the_whole_trip():
+    rng = np.random.default_rng(11)
+    n = 6
+    minutes = rng.integers(5, 60, (3, n + 1, n + 1))        # not the same in both directions
+    path = [*range(n + 1), 0]
+    added = solver.order_changes(minutes[:, path][:, :, path])
+    for change in range(2 * n * n):
+        order = [0, *(solver.changed_places(np.array([change]), n)[0] + 1), 0]
+        for trip, own in enumerate(minutes):
+            found = added[trip].reshape(-1)[change]
+            assert found == solver.NEVER or found == own[order[:-1], order[1:]].sum() - own[path[:-1], path[1:]].sum()
+    assert (added != solver.NEVER).sum() == 3 * (n * (n - 1) + n * (n - 1) // 2)
+
+
+def test_a_long_trip_is_improved_without_judging_every_change(monkeypatch):
+    minutes, _, _, _, _ = made_up_group(12, 60, 1)
+    ws, we = np.full(61, 0), np.full(61, 1440)
+    judged, judge = [], solver.judge_orders
+    monkeypatch.setattr(solver, "judge_orders", lambda places, *a: judged.append(len(places)) or judge(places, *a))
+    order, before, after = solver.improve_order(minutes, ws, we)
+    assert sorted(order.tolist()) == list(range(1, 61)) and after < before
+    assert sum(judged) < 60 * 60
