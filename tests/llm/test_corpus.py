@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter
@@ -240,3 +241,50 @@ def test_language_model(docs, empty):
     assert keyed((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in rows) == want
     assert all(r.score <= 0 for r in rows)
     assert language_model.score_texts(docs, language_model.LanguageModel(empty)).count() == len(TEXTS)
+
+
+def tree_scores(training: list[str], texts: list[str]) -> list[float]:
+    """Context-tree weighting over all contexts, node by node."""
+    depth, tally, longer, share = language_model.DEPTH, {}, Counter(), {}
+
+    def steps(text: str):
+        raw = bytes(depth) + text.encode()
+        return ((raw[i - depth:i], raw[i]) for i in range(depth, len(raw)))
+
+    for (context, byte), n in Counter(s for t in training for s in steps(t)).items():
+        for d in range(depth + 1):
+            for level in range(8):
+                node = context[depth - d:], 1 << level | byte >> 8 - level
+                tally.setdefault(node, [0, 0])[byte >> 7 - level & 1] += n
+    for node in sorted(tally, key=lambda x: -len(x[0])):
+        a, b = tally[node]
+        block = weighted = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(node[0]) < depth:
+            weighted = np.logaddexp(block, longer[node]) - math.log(2)
+            share[node] = math.exp(block - math.log(2) - weighted)
+        if node[0]:
+            longer[node[0][1:], node[1]] += weighted
+
+    def one(context: bytes, node: int) -> float:
+        p = 0.0
+        for d in range(depth, -1, -1):
+            a, b = tally.get((context[depth - d:], node), (0, 0))
+            part = 1.0 if d == depth else share.get((context[depth - d:], node), 0.5)
+            p = part * (b + 0.5) / (a + b + 1) + (1 - part) * p
+        return p
+
+    return [sum(math.log10(abs(1 - (byte >> 7 - level & 1) - one(context, 1 << level | byte >> 8 - level)))
+                for context, byte in steps(t) for level in range(8)) for t in texts]
+
+
+@pytest.mark.parametrize("share", [2.0 ** -22, 2.0 ** -8])
+def test_language_model_weighs_rare_contexts(spark, monkeypatch, share):
+    """Made-up texts with more bytes than a tree of 65,536 frequent contexts would need; most contexts are rare."""
+    monkeypatch.setattr(language_model, "GRAM_SHARE", share)
+    monkeypatch.setattr(language_model, "BRANCH_ROWS", 500)
+    letters = np.random.default_rng(5).choice(list("abcdefgh é"), 80_000)
+    training = ["".join(letters[i:i + 2_000]) for i in range(0, 80_000, 2_000)]
+    texts = [training[3], training[7][:300] + "new: xyz", "é", "", "zzzz\x7fzz"]
+    model = language_model.LanguageModel(spark.createDataFrame([(t,) for t in training], "text string").repartition(3))
+    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert [r.score for r in sorted(rows, key=lambda r: r.doc_id)] == pytest.approx(tree_scores(training, texts), rel=1e-6)
